@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import shift_month
 from tillsight.functions.labels import round_half_even
+from tillsight.operators.cleaning import join_keys
 
 SEASON = 12
 BAND = 1.5
@@ -46,7 +47,7 @@ def linear_trend(series: DataFrame, by: Sequence[str] = ("shop_id",), min_months
 def seasonal_residuals(series: DataFrame, by: Sequence[str] = ("shop_id",)) -> DataFrame:
     """(by..., month, x, revenue, fitted, residual, slot, spread) for fitted series."""
     fit = linear_trend(series, by)
-    numbered = number_months(series, by).drop("n").join(fit, list(by))
+    numbered = join_keys(number_months(series, by).drop("n"), fit, by)
     fitted = F.col("intercept") + F.col("slope") * F.col("x")
     L = F.least(F.lit(SEASON), F.col("n"))
     start = F.col("n") - L
@@ -67,11 +68,11 @@ def revenue_forecast(series: DataFrame, by: Sequence[str] = ("shop_id",), period
         F.max("month").alias("_last"), F.max("x").alias("_xmax"), F.first("spread").alias("spread"),
     ).select(*by, "_last", (F.col("_xmax") + 1).alias("n"), "spread")
     fit = linear_trend(series, by).select(*by, "slope", "intercept")
-    steps = head.join(fit, list(by)).select(
+    steps = join_keys(head, fit, by).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("h")
     ).withColumn("slot", (F.col("h") % F.least(F.lit(SEASON), F.col("n"))).cast("int"))
     season = res.filter(F.col("slot").isNotNull()).select(*by, "slot", F.col("residual").alias("_e"))
-    fc = steps.join(season, [*by, "slot"]).select(
+    fc = join_keys(steps, season, [*by, "slot"]).select(
         *by,
         shift_month(F.col("_last"), F.col("h") + 1).alias("month"),
         (F.col("intercept") + F.col("slope") * (F.col("n") + F.col("h")) + F.col("_e")).alias("_f"),
@@ -130,7 +131,7 @@ def forecast_backtest(series: DataFrame, by: Sequence[str] = ("shop_id",), min_m
         spread.alias("_spread"),
     )
     actual = series.select(*by, "month", F.col("revenue").alias("_actual"))
-    out = fc.join(actual, [*by, "month"], "left").select(
+    out = join_keys(fc, actual, [*by, "month"], "left").select(
         *by, "cutoff", "month", "forecast", F.coalesce(F.col("_actual"), F.lit(0.0)).alias("actual"),
     )
     return out.withColumn("error", F.col("actual") - F.col("forecast"))

@@ -374,3 +374,67 @@ def declining_shops(spark: SparkSession, data_dir: str) -> DataFrame:
         "shop_id", F.trim("shop_name").alias("shop_name"), F.lower(F.trim("zone")).alias("zone"))
     return delta.join(total, "shop_id").join(shops, "shop_id", "left").select(
         "shop_id", "shop_name", "zone", "last_month", "last", "pct", "total_revenue")
+
+
+# ---------------------------------------------------------------- regional views
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.operators.regional import with_location
+    return with_location(_clean(spark, data_dir), read_table(spark, data_dir, "shops"))
+
+
+def zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales rolled up to zone, state and city per month."""
+    from tillsight.operators.regional import zone_monthly_revenue as rollup
+    return rollup(_located(spark, data_dir))
+
+
+def zone_revenue_forecast(spark: SparkSession, data_dir: str, periods: int = 3) -> DataFrame:
+    """The dashboard forecast per zone of shops."""
+    series = tr.monthly_series(_located(spark, data_dir), ["zone"])
+    return fc.revenue_forecast(series, ["zone"], periods)
+
+
+def zone_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.operators.regional import zone_kpi_summary as kpis
+    return kpis(_located(spark, data_dir))
+
+
+def category_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.operators.regional import category_share_by_zone as shares
+    return shares(_located(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+def approx_revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop: sketch quartiles of filled revenue and the fence they give, with bounded memory."""
+    from tillsight.operators.approx import approx_quantiles
+    dated = _dated_current(spark, data_dir)
+    fill = median_fill_stats(revenue_frequencies(dated, SHOP), SHOP).select("shop_id", "median")
+    filled = dated.join(fill, "shop_id", "left").select(
+        "shop_id", F.coalesce(F.col("revenue"), F.col("median")).alias("revenue"))
+    q = approx_quantiles(filled, SHOP, "revenue", [0.25, 0.5, 0.75]).select(
+        "shop_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = q.withColumn("fence", F.col("q3") + 5 * (F.col("q3") - F.col("q1")))
+    removed = filled.join(q.select("shop_id", "fence"), "shop_id").groupBy("shop_id").agg(
+        F.count_if(F.col("revenue") > F.col("fence")).alias("removed"))
+    return q.join(removed, "shop_id", "left").select("shop_id", "q1", "median", "q3", "fence",
+                                                     F.coalesce("removed", F.lit(0)).alias("removed"))
+
+
+def approx_distinct_products_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.operators.approx import approx_distinct_monthly
+    return approx_distinct_monthly(_clean(spark, data_dir), SHOP)
+
+
+def approx_monthly_median_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.operators.approx import approx_monthly_median
+    return approx_monthly_median(_clean(spark, data_dir), SHOP)
+
+
+def approx_top_products_all_shops(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Products on the most clean lines across all shops, from merged Misra-Gries summaries."""
+    from tillsight.operators.approx import frequent_items
+    return frequent_items(_clean(spark, data_dir), "product", k).select(
+        "rank", F.col("item").alias("product"), F.col("est").alias("est_lines"))
