@@ -438,3 +438,17 @@ def approx_top_products_all_shops(spark: SparkSession, data_dir: str, k: int = 2
     from tillsight.operators.approx import frequent_items
     return frequent_items(_clean(spark, data_dir), "product", k).select(
         "rank", F.col("item").alias("product"), F.col("est").alias("est_lines"))
+
+
+# ---------------------------------------------------------------- export
+
+EXPORT_COLUMNS = ["shop_id", "order_ts", "product", "category", "quantity", "revenue", "store", "month", "weekday"]
+
+
+def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each shop's clean table as BOM-prefixed UTF-8 CSV; return the rows in file order."""
+    from tillsight.session import state_dir
+    from tillsight.sources.files import export_csv
+    rows = _clean(spark, data_dir).select(*EXPORT_COLUMNS)
+    export_csv(rows, out_dir or state_dir(spark, "export-clean-csv"), "shop_id", "order_ts")
+    return rows.orderBy("shop_id", "order_ts")
