@@ -1,0 +1,26 @@
+"""Line-level jobs compared with their reference SQL run in DuckDB over the same tables."""
+
+import os
+
+import duckdb
+import pytest
+
+from tillsight.plans import shops
+
+
+def run_sql(data_dir, sql):
+    con = duckdb.connect()
+    con.execute(f"create view shop_orders as select * from read_parquet('{os.path.join(data_dir, 'shop_orders')}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("job,sql,value", [
+    (shops.parse_line_revenue, shops.LINE_REVENUE_SQL, "revenue"),
+    (shops.coerce_quantity_job, shops.LINE_QUANTITY_SQL, "quantity"),
+])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_job_equals_reference_sql(spark, data_root, job, sql, value, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.upload_id, r.line_no): r[value] for r in job(spark, data_dir).collect()}
+    want = {(u, n): v for u, n, _, v in run_sql(data_dir, sql)}
+    assert got == want

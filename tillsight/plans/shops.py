@@ -28,6 +28,24 @@ from tillsight.sources.tables import read_table
 
 SHOP = ["shop_id"]
 
+# Reference SQL (DuckDB, tables as views) for the line-level money rule of parse_line_revenue.
+LINE_REVENUE_SQL = r"""
+select upload_id, line_no, total_sales as raw_amount,
+  case when regexp_matches(regexp_replace(total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+       then cast(regexp_replace(total_sales, '[^0-9.\-]', '', 'g') as double) end as revenue
+from (select distinct upload_id, line_no, total_sales from shop_orders)
+"""
+
+# Reference SQL (DuckDB) for the quantity rule of coerce_quantity_job.
+LINE_QUANTITY_SQL = r"""
+select upload_id, line_no, qty as raw_qty,
+  coalesce(case when regexp_matches(regexp_replace(qty, '^\s+|\s+$', '', 'g'),
+                                    '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                 and isfinite(try_cast(regexp_replace(qty, '^\s+|\s+$', '', 'g') as double))
+            then try_cast(regexp_replace(qty, '^\s+|\s+$', '', 'g') as double) end, 0.0) as quantity
+from (select distinct upload_id, line_no, qty from shop_orders)
+"""
+
 
 # ---------------------------------------------------------------- staging
 
