@@ -1,4 +1,4 @@
-"""Line-level jobs compared with their reference SQL run in DuckDB over the same tables."""
+"""Line-level jobs compared with plain-SQL statements of their rules, run in DuckDB over the same tables."""
 
 import os
 
@@ -19,7 +19,7 @@ def run_sql(data_dir, sql):
     (shops.coerce_quantity_job, shops.LINE_QUANTITY_SQL, "quantity"),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_root, job, sql, value, folder):
+def test_job_equals_plain_sql(spark, data_root, job, sql, value, folder):
     data_dir = os.path.join(data_root, folder)
     got = {(r.upload_id, r.line_no): r[value] for r in job(spark, data_dir).collect()}
     want = {(u, n): v for u, n, _, v in run_sql(data_dir, sql)}

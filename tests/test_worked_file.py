@@ -9,6 +9,7 @@ from tillsight.operators.file_cleaning import clean_file_lines, file_lines
 from tillsight.operators.roles import bind_roles, profile_columns
 from tillsight.sources.blobs import blob_cells
 
+# The upload below is made up for the test.
 WORKED_CSV = (
     " Date ,Product,Category,Qty,Total Sales,Blank\n"
     "2024-01-01,Tea,Drinks,1,₹100,\n"

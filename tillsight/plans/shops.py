@@ -28,7 +28,7 @@ from tillsight.sources.tables import read_table
 
 SHOP = ["shop_id"]
 
-# Reference SQL (DuckDB, tables as views) for the line-level money rule of parse_line_revenue.
+# The money rule of parse_line_revenue stated as plain SQL (DuckDB, tables as views), to test the job.
 LINE_REVENUE_SQL = r"""
 select upload_id, line_no, total_sales as raw_amount,
   case when regexp_matches(regexp_replace(total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
@@ -36,7 +36,7 @@ select upload_id, line_no, total_sales as raw_amount,
 from (select distinct upload_id, line_no, total_sales from shop_orders)
 """
 
-# Reference SQL (DuckDB) for the quantity rule of coerce_quantity_job.
+# The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
   coalesce(case when regexp_matches(regexp_replace(qty, '^\s+|\s+$', '', 'g'),
