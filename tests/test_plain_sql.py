@@ -17,10 +17,23 @@ def run_sql(data_dir, sql):
 @pytest.mark.parametrize("job,sql,value", [
     (shops.parse_line_revenue, shops.LINE_REVENUE_SQL, "revenue"),
     (shops.coerce_quantity_job, shops.LINE_QUANTITY_SQL, "quantity"),
+    (shops.parse_order_dates, shops.ORDER_DATES_SQL, "order_ts"),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_job_equals_plain_sql(spark, data_root, job, sql, value, folder):
     data_dir = os.path.join(data_root, folder)
     got = {(r.upload_id, r.line_no): r[value] for r in job(spark, data_dir).collect()}
     want = {(u, n): v for u, n, _, v in run_sql(data_dir, sql)}
+    if value == "order_ts":
+        formats = {(r.upload_id, r.line_no): r.date_format for r in job(spark, data_dir).collect()}
+        assert formats == {(u, n): f for u, n, f, _ in run_sql(data_dir, sql)}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_quarantine_equals_plain_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.upload_id, r.line_no): (r.shop_id, list(r.reasons), r.raw_date, r.raw_amount)
+           for r in shops.quarantine_bad_lines(spark, data_dir).collect()}
+    want = {(u, n): (s, list(rs), d, a) for u, n, s, rs, d, a in run_sql(data_dir, shops.QUARANTINE_SQL)}
     assert got == want

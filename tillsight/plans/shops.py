@@ -36,6 +36,54 @@ select upload_id, line_no, total_sales as raw_amount,
 from (select distinct upload_id, line_no, total_sales from shop_orders)
 """
 
+# The per-file date vote of parse_order_dates stated as plain SQL (DuckDB), to test the job.
+ORDER_DATES_SQL = r"""
+with lines as (select distinct upload_id, line_no, order_date from shop_orders),
+p as (
+  select upload_id, line_no,
+    try_strptime(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') as p0,
+    try_strptime(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') as p1,
+    try_strptime(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '%d/%m/%Y') as p2,
+    try_strptime(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '%m/%d/%Y') as p3,
+    try_strptime(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '%b %d, %Y') as p4
+  from lines),
+v as (
+  select upload_id, count(p0) as n0, count(p1) as n1, count(p2) as n2, count(p3) as n3, count(p4) as n4,
+         greatest(count(p0), count(p1), count(p2), count(p3), count(p4)) as best
+  from p group by upload_id),
+c as (
+  select upload_id,
+    case when best = 0 then null
+         when n0 = best then 'yyyy-MM-dd' when n1 = best then 'yyyy-MM-dd HH:mm:ss'
+         when n3 = best then 'MM/dd/yyyy' when n2 = best then 'dd/MM/yyyy' else 'MMM d, yyyy' end as date_format
+  from v)
+select p.upload_id, p.line_no, c.date_format,
+  case c.date_format when 'yyyy-MM-dd' then p0 when 'yyyy-MM-dd HH:mm:ss' then p1 when 'dd/MM/yyyy' then p2
+       when 'MM/dd/yyyy' then p3 when 'MMM d, yyyy' then p4 end as order_ts
+from p join c using (upload_id)
+"""
+
+# The rejection reasons of quarantine_bad_lines stated as plain SQL (DuckDB), to test the job.
+QUARANTINE_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+lines as (select distinct upload_id, line_no, shop_id, order_date, total_sales from shop_orders),
+r as (
+  select l.upload_id, l.line_no, l.shop_id, l.order_date, l.total_sales, d.order_ts,
+    coalesce(regexp_replace(l.order_date, '^\s+|\s+$', '', 'g'), '') = '' as date_blank,
+    coalesce(regexp_replace(l.total_sales, '^\s+|\s+$', '', 'g'), '') = '' as amount_blank,
+    regexp_matches(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$') as amount_ok
+  from lines l join dates d using (upload_id, line_no)),
+q as (
+  select upload_id, line_no, shop_id, order_date as raw_date, total_sales as raw_amount,
+    list_filter([case when date_blank then 'missing_date' end,
+                 case when not date_blank and order_ts is null then 'bad_date' end,
+                 case when amount_blank then 'missing_amount' end,
+                 case when not amount_blank and not coalesce(amount_ok, false) then 'bad_amount' end],
+                lambda x: x is not null) as reasons
+  from r)
+select upload_id, line_no, shop_id, reasons, raw_date, raw_amount from q where len(reasons) > 0
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
