@@ -10,7 +10,8 @@ from tillsight.plans import shops
 
 def run_sql(data_dir, sql):
     con = duckdb.connect()
-    con.execute(f"create view shop_orders as select * from read_parquet('{os.path.join(data_dir, 'shop_orders')}.parquet')")
+    for table in ("shop_orders", "upload_files"):
+        con.execute(f"create view {table} as select * from read_parquet('{os.path.join(data_dir, table)}.parquet')")
     return con.execute(sql).fetchall()
 
 
@@ -37,3 +38,11 @@ def test_quarantine_equals_plain_sql(spark, data_root, folder):
            for r in shops.quarantine_bad_lines(spark, data_dir).collect()}
     want = {(u, n): (s, list(rs), d, a) for u, n, s, rs, d, a in run_sql(data_dir, shops.QUARANTINE_SQL)}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_current_lines_equal_plain_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.upload_id, r.line_no): tuple(r) for r in shops.merge_reuploaded_files(spark, data_dir).collect()}
+    want = {(r[0], r[1]): tuple(r) for r in run_sql(data_dir, shops.CURRENT_LINES_SQL)}
+    assert got == want

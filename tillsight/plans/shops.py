@@ -84,6 +84,29 @@ q as (
 select upload_id, line_no, shop_id, reasons, raw_date, raw_amount from q where len(reasons) > 0
 """
 
+# The current-version rule of merge_reuploaded_files stated as plain SQL (DuckDB), to test the job.
+CURRENT_LINES_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+lines as (select distinct upload_id, line_no, shop_id, product, qty, total_sales, store from shop_orders),
+cur as (
+  select upload_id, upload_id = first_value(upload_id) over (
+           partition by shop_id, file_name order by uploaded_at desc, upload_id desc) as is_current
+  from upload_files)
+select l.upload_id, l.line_no, l.shop_id, f.file_name, d.order_ts, l.product,
+  coalesce(case when regexp_matches(regexp_replace(l.qty, '^\s+|\s+$', '', 'g'),
+                                    '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                 and isfinite(try_cast(regexp_replace(l.qty, '^\s+|\s+$', '', 'g') as double))
+            then try_cast(regexp_replace(l.qty, '^\s+|\s+$', '', 'g') as double) end, 0.0) as quantity,
+  case when regexp_matches(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+       then cast(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g') as double) end as revenue,
+  l.store
+from lines l
+join dates d using (upload_id, line_no)
+left join upload_files f using (upload_id)
+left join cur using (upload_id)
+where cur.is_current is null or cur.is_current
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
