@@ -107,6 +107,33 @@ left join cur using (upload_id)
 where cur.is_current is null or cur.is_current
 """
 
+# The per-file counts of upload_quality_report stated as plain SQL (DuckDB), to test the job.
+UPLOAD_QUALITY_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+bad as (""" + QUARANTINE_SQL + r"""),
+received as (select upload_id, count(*) as received_rows, count(distinct line_no) as lines from shop_orders
+             group by upload_id),
+flags as (
+  select upload_id,
+    count(*) filter (where list_contains(reasons, 'missing_date') or list_contains(reasons, 'bad_date')) as bad_dates,
+    count(*) filter (where list_contains(reasons, 'missing_amount') or list_contains(reasons, 'bad_amount'))
+      as bad_amounts
+  from bad group by upload_id),
+tuples as (
+  select upload_id, count(*) as n from (
+    select distinct upload_id, bill_no, order_date, product, category, qty, unit_price, total_sales, store
+    from shop_orders) group by upload_id),
+fmt as (select upload_id, any_value(date_format) as date_format from dates group by upload_id)
+select f.upload_id, f.shop_id, f.file_name,
+  coalesce(r.received_rows, 0) as received_rows, coalesce(r.lines, 0) as lines,
+  coalesce(r.received_rows, 0) - coalesce(r.lines, 0) as replays,
+  coalesce(b.bad_dates, 0) as bad_dates, coalesce(b.bad_amounts, 0) as bad_amounts,
+  coalesce(r.lines, 0) - coalesce(t.n, 0) as repeated_lines, m.date_format
+from upload_files f
+left join received r using (upload_id) left join flags b using (upload_id)
+left join tuples t using (upload_id) left join fmt m using (upload_id)
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
