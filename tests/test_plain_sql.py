@@ -54,3 +54,11 @@ def test_upload_quality_equals_plain_sql(spark, data_root, folder):
     got = {r.upload_id: tuple(r) for r in shops.upload_quality_report(spark, data_dir).collect()}
     want = {r[0]: tuple(r) for r in run_sql(data_dir, shops.UPLOAD_QUALITY_SQL)}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_late_uploads_equal_plain_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r.shop_id, r.month): tuple(r) for r in shops.late_upload_report(spark, data_dir).collect()}
+    want = {(r[0], r[1]): tuple(r) for r in run_sql(data_dir, shops.LATE_UPLOADS_SQL)}
+    assert got == want

@@ -134,6 +134,20 @@ left join received r using (upload_id) left join flags b using (upload_id)
 left join tuples t using (upload_id) left join fmt m using (upload_id)
 """
 
+# The lateness rule of late_upload_report (grace 35 days) stated as plain SQL (DuckDB), to test the job.
+LATE_UPLOADS_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+lines as (select distinct upload_id, line_no, shop_id, ingested_at from shop_orders),
+d as (
+  select l.shop_id, strftime(d.order_ts, '%Y-%m') as month,
+    epoch_us(l.ingested_at) - epoch_us(date_trunc('month', d.order_ts) + interval 1 month) as delay_us
+  from lines l join dates d using (upload_id, line_no) where d.order_ts is not null)
+select shop_id, month, count(*) filter (where delay_us > 35 * 86400000000) as late_lines, count(*) as all_lines,
+  max(floor(delay_us / 86400000000)) filter (where delay_us > 35 * 86400000000)::bigint as max_delay_days
+from d group by shop_id, month
+having count(*) filter (where delay_us > 35 * 86400000000) > 0
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
