@@ -62,3 +62,27 @@ def test_late_uploads_equal_plain_sql(spark, data_root, folder):
     got = {(r.shop_id, r.month): tuple(r) for r in shops.late_upload_report(spark, data_dir).collect()}
     want = {(r[0], r[1]): tuple(r) for r in run_sql(data_dir, shops.LATE_UPLOADS_SQL)}
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (shops.monthly_avg_order, shops.MONTHLY_AVG_ORDER_SQL, 2),
+    (shops.quarterly_revenue, shops.QUARTERLY_REVENUE_SQL, 2),
+    (shops.product_revenue, shops.PRODUCT_REVENUE_SQL, 2),
+    (shops.period_coverage, shops.PERIOD_COVERAGE_SQL, 1),
+    (shops.revenue_delta, shops.REVENUE_DELTA_SQL, 1),
+])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_clean_aggregates_equal_plain_sql(spark, data_root, job, sql, keys, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {tuple(r)[:keys]: tuple(r) for r in job(spark, data_dir).collect()}
+    want = {tuple(r)[:keys]: tuple(r) for r in run_sql(data_dir, sql)}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_clean_table_equals_plain_sql(spark, data_root, folder):
+    from collections import Counter
+    data_dir = os.path.join(data_root, folder)
+    got = Counter(tuple(r) for r in shops.clean_shop_orders(spark, data_dir).collect())
+    want = Counter(tuple(r) for r in run_sql(data_dir, shops.CLEAN_SHOP_ORDERS_SQL))
+    assert got == want

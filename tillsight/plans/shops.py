@@ -148,6 +148,89 @@ from d group by shop_id, month
 having count(*) filter (where delay_us > 35 * 86400000000) > 0
 """
 
+# The clean table of clean_shop_orders (without calendar columns) stated as plain SQL (DuckDB).
+CLEAN_LINES_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+lines as (select distinct upload_id, line_no, shop_id, bill_no, product, category, qty, unit_price, total_sales, store
+          from shop_orders),
+cur as (
+  select upload_id, upload_id = first_value(upload_id) over (
+           partition by shop_id, file_name order by uploaded_at desc, upload_id desc) as is_current
+  from upload_files),
+typed as (
+  select l.shop_id, l.bill_no, d.order_ts, l.product, l.category,
+    coalesce(case when regexp_matches(regexp_replace(l.qty, '^\s+|\s+$', '', 'g'),
+                                      '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                   and isfinite(try_cast(regexp_replace(l.qty, '^\s+|\s+$', '', 'g') as double))
+              then try_cast(regexp_replace(l.qty, '^\s+|\s+$', '', 'g') as double) end, 0.0) as quantity,
+    l.unit_price,
+    case when regexp_matches(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+         then cast(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g') as double) end as revenue,
+    l.store
+  from lines l join dates d using (upload_id, line_no) left join cur using (upload_id)
+  where (cur.is_current is null or cur.is_current) and d.order_ts is not null),
+med as (select shop_id, quantile_cont(revenue, 0.5) as median from typed group by shop_id),
+filled as (select t.* replace (coalesce(t.revenue, m.median) as revenue) from typed t join med m using (shop_id)),
+q as (select shop_id, quantile_cont(revenue, 0.25) as q1, quantile_cont(revenue, 0.75) as q3 from filled
+      group by shop_id)
+select distinct f.shop_id, f.bill_no, f.order_ts, f.product, f.category, f.quantity, f.unit_price, f.revenue, f.store
+from filled f join q using (shop_id)
+where f.revenue <= q.q3 + 5 * (q.q3 - q.q1)
+"""
+
+# clean_shop_orders with its calendar columns, as plain SQL (DuckDB).
+CLEAN_SHOP_ORDERS_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r""")
+select *, strftime(order_ts, '%Y-%m') as month, weekofyear(order_ts)::int as iso_week, dayname(order_ts) as weekday,
+  year(order_ts)::int as year, month(order_ts)::int as month_no
+from clean
+"""
+
+# Monthly revenue per shop over the clean table (money summed as decimal), to test monthly_avg_order.
+MONTHLY_AVG_ORDER_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r""")
+select shop_id, strftime(order_ts, '%Y-%m') as month,
+  sum(cast(revenue as decimal(28,6)))::double / count(*) as avg_order, count(*) as lines
+from clean group by shop_id, month
+"""
+
+QUARTERLY_REVENUE_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r""")
+select shop_id, strftime(order_ts, '%Y') || '-Q' || quarter(order_ts) as quarter,
+  sum(cast(revenue as decimal(28,6)))::double as revenue, count(*) as lines
+from clean group by shop_id, quarter
+"""
+
+PRODUCT_REVENUE_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+p as (select shop_id, product, sum(cast(revenue as decimal(28,6)))::double as revenue, count(*) as lines
+      from clean where product is not null group by shop_id, product)
+select shop_id, product, revenue, lines, count(*) over (partition by shop_id) as shop_products from p
+"""
+
+PERIOD_COVERAGE_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+a as (select shop_id, min(order_ts) as first_ts, max(order_ts) as last_ts from clean group by shop_id)
+select shop_id, first_ts, last_ts, strftime(first_ts, '%b %Y') || ' – ' || strftime(last_ts, '%b %Y') as date_range,
+  ((year(last_ts) - year(first_ts)) * 12 + month(last_ts) - month(first_ts) + 1)::int as n_months
+from a
+"""
+
+REVENUE_DELTA_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+m as (select shop_id, strftime(order_ts, '%Y-%m') as month, sum(cast(revenue as decimal(28,6)))::double as revenue
+      from clean group by shop_id, month),
+w as (select shop_id, month, revenue,
+        lag(month) over (partition by shop_id order by month) as prev_month,
+        lag(revenue) over (partition by shop_id order by month) as prev,
+        row_number() over (partition by shop_id order by month desc) as r
+      from m),
+t as (select shop_id, prev_month, month as last_month, prev, revenue as last,
+        case when prev = 0 then 0.0 else (revenue - prev) / prev * 100.0 end as pct
+      from w where r = 1 and prev_month is not null)
+select *, case when pct >= 0 then 'up' else 'down' end as direction from t
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
