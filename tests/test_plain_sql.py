@@ -86,3 +86,23 @@ def test_clean_table_equals_plain_sql(spark, data_root, folder):
     got = Counter(tuple(r) for r in shops.clean_shop_orders(spark, data_dir).collect())
     want = Counter(tuple(r) for r in run_sql(data_dir, shops.CLEAN_SHOP_ORDERS_SQL))
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (shops.monthly_revenue_trend, shops.MONTHLY_REVENUE_TREND_SQL, 2),
+    (shops.weekday_revenue, shops.WEEKDAY_REVENUE_SQL, 2),
+    (shops.mom_growth, shops.MOM_GROWTH_SQL, 2),
+    (shops.best_worst_month, shops.BEST_WORST_MONTH_SQL, 1),
+    (shops.top_products, shops.TOP_PRODUCTS_SQL, 2),
+    (shops.peak_month_flags, shops.PEAK_MONTH_FLAGS_SQL, 2),
+    (shops.linear_trend_fit, shops.LINEAR_TREND_SQL, 1),
+])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_series_equal_plain_sql(spark, data_root, job, sql, keys, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {tuple(r)[:keys]: tuple(r) for r in job(spark, data_dir).collect()}
+    want = {tuple(r)[:keys]: tuple(r) for r in run_sql(data_dir, sql)}
+    assert got.keys() == want.keys()
+    for k in want:
+        for g, w in zip(got[k], want[k]):
+            assert g == (pytest.approx(w, rel=1e-9) if isinstance(w, float) else w), k

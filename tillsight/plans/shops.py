@@ -231,6 +231,67 @@ t as (select shop_id, prev_month, month as last_month, prev, revenue as last,
 select *, case when pct >= 0 then 'up' else 'down' end as direction from t
 """
 
+# Monthly series of every shop over the clean table, the base of the statements below.
+MONTHLY_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r""")
+select shop_id, strftime(order_ts, '%Y-%m') as month, sum(cast(revenue as decimal(28,6)))::double as revenue,
+  count(*) as lines
+from clean group by shop_id, month
+"""
+
+MONTHLY_REVENUE_TREND_SQL = r"""
+with m as (""" + MONTHLY_SQL + r""")
+select shop_id, month, revenue,
+  avg(revenue) over (partition by shop_id order by month rows between 2 preceding and current row) as ma3, lines
+from m
+"""
+
+WEEKDAY_REVENUE_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+days as (select * from (values ('Monday', 1), ('Tuesday', 2), ('Wednesday', 3), ('Thursday', 4), ('Friday', 5),
+                               ('Saturday', 6), ('Sunday', 7)) t(weekday, day_no)),
+cells as (select shop_id, dayname(order_ts) as weekday, sum(cast(revenue as decimal(28,6)))::double as revenue,
+            count(*) as lines from clean group by shop_id, weekday)
+select s.shop_id, d.weekday, d.day_no::int as day_no, coalesce(c.revenue, 0.0) as revenue, coalesce(c.lines, 0) as lines
+from (select distinct shop_id from clean) s cross join days d
+left join cells c on c.shop_id = s.shop_id and c.weekday = d.weekday
+"""
+
+MOM_GROWTH_SQL = r"""
+with m as (""" + MONTHLY_SQL + r"""),
+w as (select shop_id, month, revenue, lag(month) over (partition by shop_id order by month) as prev_month,
+        lag(revenue) over (partition by shop_id order by month) as prev from m)
+select shop_id, month, prev_month, (revenue - prev) / prev * 100.0 as growth,
+  round_even((revenue - prev) / prev * 100.0, 1) as growth_1
+from w where prev is not null and prev != 0
+"""
+
+BEST_WORST_MONTH_SQL = r"""
+with m as (""" + MONTHLY_SQL + r""")
+select shop_id, arg_min(month, (-revenue, month)) as best_month, max(revenue) as best_revenue,
+  arg_min(month, (revenue, month)) as worst_month, min(revenue) as worst_revenue
+from m group by shop_id
+"""
+
+TOP_PRODUCTS_SQL = r"""
+with p as (""" + PRODUCT_REVENUE_SQL + r"""),
+r as (select shop_id, row_number() over (partition by shop_id order by revenue desc, product) as rank, product, revenue
+      from p)
+select shop_id, rank::int as rank, product, revenue from r where rank <= 10
+"""
+
+PEAK_MONTH_FLAGS_SQL = r"""
+with m as (""" + MONTHLY_SQL + r""")
+select shop_id, month, revenue, revenue = max(revenue) over (partition by shop_id) as is_peak from m
+"""
+
+LINEAR_TREND_SQL = r"""
+with m as (""" + MONTHLY_SQL + r"""),
+x as (select shop_id, revenue, (row_number() over (partition by shop_id order by month) - 1) as x from m)
+select shop_id, count(*)::int as n, regr_slope(revenue, x) as slope, regr_intercept(revenue, x) as intercept
+from x group by shop_id having count(*) >= 3
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
