@@ -96,6 +96,11 @@ def test_clean_table_equals_plain_sql(spark, data_root, folder):
     (shops.top_products, shops.TOP_PRODUCTS_SQL, 2),
     (shops.peak_month_flags, shops.PEAK_MONTH_FLAGS_SQL, 2),
     (shops.linear_trend_fit, shops.LINEAR_TREND_SQL, 1),
+    (shops.bottom_products, shops.BOTTOM_PRODUCTS_SQL, 2),
+    (shops.top_categories, shops.TOP_CATEGORIES_SQL, 2),
+    (shops.best_product, shops.BEST_PRODUCT_SQL, 1),
+    (shops.most_frequent_product, shops.MOST_FREQUENT_PRODUCT_SQL, 1),
+    (shops.duplicate_line_report, shops.DUPLICATE_LINES_SQL, 1),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_series_equal_plain_sql(spark, data_root, job, sql, keys, folder):

@@ -292,6 +292,60 @@ select shop_id, count(*)::int as n, regr_slope(revenue, x) as slope, regr_interc
 from x group by shop_id having count(*) >= 3
 """
 
+BOTTOM_PRODUCTS_SQL = r"""
+with p as (""" + PRODUCT_REVENUE_SQL + r"""),
+r as (select shop_id, row_number() over (partition by shop_id order by revenue, product) as rank, product, revenue
+      from p)
+select shop_id, rank::int as rank, product, revenue from r where rank <= 3
+"""
+
+TOP_CATEGORIES_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+c as (select shop_id, category, sum(cast(revenue as decimal(28,6)))::double as revenue from clean
+      where category is not null group by shop_id, category),
+r as (select shop_id, row_number() over (partition by shop_id order by revenue desc, category) as rank, category,
+        revenue from c)
+select shop_id, rank::int as rank, category, revenue from r where rank <= 6
+"""
+
+BEST_PRODUCT_SQL = r"""
+with t as (""" + TOP_PRODUCTS_SQL + r""")
+select shop_id, product, revenue,
+  case when length(product) > 22 then substring(product, 1, 22) || '…' else product end as label
+from t where rank = 1
+"""
+
+MOST_FREQUENT_PRODUCT_SQL = r"""
+with p as (""" + PRODUCT_REVENUE_SQL + r"""),
+r as (select shop_id, product, lines, row_number() over (partition by shop_id order by lines desc, product) as rank
+      from p)
+select shop_id, product, lines, substring(product, 1, 22) as label from r where rank = 1
+"""
+
+DUPLICATE_LINES_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+clean as (""" + CLEAN_LINES_SQL + r"""),
+lines as (select distinct upload_id, line_no, shop_id, total_sales from shop_orders),
+cur as (
+  select upload_id, upload_id = first_value(upload_id) over (
+           partition by shop_id, file_name order by uploaded_at desc, upload_id desc) as is_current
+  from upload_files),
+typed as (
+  select l.shop_id,
+    case when regexp_matches(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+         then cast(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g') as double) end as revenue
+  from lines l join dates d using (upload_id, line_no) left join cur using (upload_id)
+  where (cur.is_current is null or cur.is_current) and d.order_ts is not null),
+med as (select shop_id, quantile_cont(revenue, 0.5) as median from typed group by shop_id),
+filled as (select t.shop_id, coalesce(t.revenue, m.median) as revenue from typed t join med m using (shop_id)),
+q as (select shop_id, quantile_cont(revenue, 0.25) as q1, quantile_cont(revenue, 0.75) as q3 from filled
+      group by shop_id),
+before as (select f.shop_id, count(*) as lines_before from filled f join q using (shop_id)
+           where f.revenue <= q.q3 + 5 * (q.q3 - q.q1) group by f.shop_id),
+after as (select shop_id, count(*) as lines_after from clean group by shop_id)
+select shop_id, lines_before, lines_after, lines_before - lines_after as duplicates from before join after using (shop_id)
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
