@@ -101,6 +101,11 @@ def test_clean_table_equals_plain_sql(spark, data_root, folder):
     (shops.best_product, shops.BEST_PRODUCT_SQL, 1),
     (shops.most_frequent_product, shops.MOST_FREQUENT_PRODUCT_SQL, 1),
     (shops.duplicate_line_report, shops.DUPLICATE_LINES_SQL, 1),
+    (shops.category_month_matrix, shops.CATEGORY_MONTH_MATRIX_SQL, 3),
+    (shops.recent_weekday_revenue, shops.RECENT_WEEKDAY_REVENUE_SQL, 3),
+    (shops.product_monthly_trend, shops.PRODUCT_MONTHLY_TREND_SQL, 3),
+    (shops.avg_order_delta, shops.AVG_ORDER_DELTA_SQL, 1),
+    (shops.revenue_median_fill, shops.REVENUE_MEDIAN_FILL_SQL, 1),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_series_equal_plain_sql(spark, data_root, job, sql, keys, folder):

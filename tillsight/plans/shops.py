@@ -346,6 +346,67 @@ after as (select shop_id, count(*) as lines_after from clean group by shop_id)
 select shop_id, lines_before, lines_after, lines_before - lines_after as duplicates from before join after using (shop_id)
 """
 
+CATEGORY_MONTH_MATRIX_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+cats as (select distinct shop_id, category from clean where category is not null),
+months as (select distinct shop_id, strftime(order_ts, '%Y-%m') as month from clean),
+cells as (select shop_id, category, strftime(order_ts, '%Y-%m') as month,
+            sum(cast(revenue as decimal(28,6)))::double as revenue
+          from clean where category is not null group by shop_id, category, month)
+select c.shop_id, c.category, m.month, coalesce(x.revenue, 0.0) as revenue
+from cats c join months m using (shop_id)
+left join cells x on x.shop_id = c.shop_id and x.category = c.category and x.month = m.month
+"""
+
+RECENT_WEEKDAY_REVENUE_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+cells as (select shop_id, strftime(order_ts, '%Y-%m') as month, dayname(order_ts) as weekday,
+            sum(cast(revenue as decimal(28,6)))::double as revenue, count(*) as lines
+          from clean group by shop_id, month, weekday),
+r as (select *, dense_rank() over (partition by shop_id order by month desc) as k from cells)
+select shop_id, month, weekday, revenue, lines from r where k <= 6
+"""
+
+PRODUCT_MONTHLY_TREND_SQL = r"""
+with clean as (""" + CLEAN_LINES_SQL + r"""),
+m as (select shop_id, product, strftime(order_ts, '%Y-%m') as month,
+        sum(cast(revenue as decimal(28,6)))::double as revenue
+      from clean where product is not null group by shop_id, product, month)
+select shop_id, product, month, revenue,
+  avg(revenue) over (partition by shop_id, product order by month rows between 2 preceding and current row) as ma3
+from m
+"""
+
+AVG_ORDER_DELTA_SQL = r"""
+with m as (""" + MONTHLY_AVG_ORDER_SQL + r"""),
+w as (select shop_id, month, avg_order,
+        lag(month) over (partition by shop_id order by month) as prev_month,
+        lag(avg_order) over (partition by shop_id order by month) as prev,
+        row_number() over (partition by shop_id order by month desc) as r
+      from m),
+t as (select shop_id, prev_month, month as last_month, prev, avg_order as last,
+        case when prev = 0 then 0.0 else (avg_order - prev) / prev * 100.0 end as pct
+      from w where r = 1 and prev_month is not null)
+select *, case when pct >= 0 then 'up' else 'down' end as direction from t
+"""
+
+REVENUE_MEDIAN_FILL_SQL = r"""
+with dates as (""" + ORDER_DATES_SQL + r"""),
+lines as (select distinct upload_id, line_no, shop_id, total_sales from shop_orders),
+cur as (
+  select upload_id, upload_id = first_value(upload_id) over (
+           partition by shop_id, file_name order by uploaded_at desc, upload_id desc) as is_current
+  from upload_files),
+typed as (
+  select l.shop_id,
+    case when regexp_matches(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+         then cast(regexp_replace(l.total_sales, '[^0-9.\-]', '', 'g') as double) end as revenue
+  from lines l join dates d using (upload_id, line_no) left join cur using (upload_id)
+  where (cur.is_current is null or cur.is_current) and d.order_ts is not null)
+select shop_id, count(*) as dated_lines, quantile_cont(revenue, 0.5) as median, count(*) - count(revenue) as filled
+from typed group by shop_id
+"""
+
 # The quantity rule of coerce_quantity_job stated as plain SQL (DuckDB), to test the job.
 LINE_QUANTITY_SQL = r"""
 select upload_id, line_no, qty as raw_qty,
