@@ -7,9 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsight.llm.archives import normalise_archives, read_records, write_archives
+from tillsight.llm.decontaminate import find_overlaps
+from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
+from tillsight.llm.secrets import find_secrets
+from tillsight.llm.tokens import count_tokens
+from tillsight.session import state_dir
 from tillsight.sources.tables import read_table
 
 
@@ -20,3 +27,56 @@ def vocabulary_file(name: str) -> str:
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in the packed training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in passages of 10 or more words of benchmark items, and of which."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_overlaps(docs, read_table(spark, data_dir, "benchmark"), window=10).select("doc_id", "overlap.*")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "longest")
+
+
+def corpus_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, vocabulary_file("piece_bpe_32k.model"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as 'kind:start:end', comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by known shape, and all spans, random strings included."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
+    spans = F.col("secrets")
+    known = F.filter(spans, lambda s: s["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(span_list(known), 256).alias("base_sha256"), span_list(spans).alias("spans"),
+                        count("random"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives, normalised to one gzip member a record, and read back by offset."""
+    folder = state_dir(spark, "archives")
+    written = write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole")
+    index = normalise_archives(written, f"{folder}/whole", f"{folder}/records")
+    return read_records(index, f"{folder}/records").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
