@@ -15,6 +15,7 @@ from tillsight.llm.decontaminate import find_overlaps
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.secrets import find_secrets
+from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.tokens import count_tokens
 from tillsight.session import state_dir
 from tillsight.sources.tables import read_table
@@ -80,3 +81,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest vectors of every vector whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
