@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.archives import normalise_archives, read_records, write_archives
 from tillsight.llm.decontaminate import find_overlaps
+from tillsight.llm.lines import drop_repeated_lines
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.secrets import find_secrets
 from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.tokens import count_tokens
+from tillsight.llm.quality import score_quality
+from tillsight.llm.toxicity import fit_toxicity, score_toxicity
 from tillsight.session import state_dir
 from tillsight.sources.tables import read_table
 
@@ -86,3 +89,31 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
+
+
+def corpus_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat elsewhere, and how many were removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, count_column="removed_lines")
+
+
+def held_out(column: str = "doc_id") -> Column:
+    """Whether a document is kept from training, to measure a classifier on it: one in five."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), column="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document from its text and its metadata."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return score_quality(docs, labels, metadata=["lang", "source"]).select(
+        "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), "text_score", "metadata_score",
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
