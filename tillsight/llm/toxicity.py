@@ -29,9 +29,9 @@ ship_with_tasks(__name__)
 ORDER = 4  # letters of a subsequence
 GAPS = 2  # letters or signs it may skip
 DECAY = 0.8  # price of each
-BLANK = 255  # white space, which no subsequence crosses
+BLANK = 31  # white space: a subsequence may start with it, to tell a word's start, but not cross it
 WINDOW = 12  # characters in which subsequences may start
-CLASSES = 32  # no letter, a-z, and five classes of other letters
+CLASSES = 32  # no letter, a-z, four classes of other letters, white space
 OFFSETS = [(g, DECAY ** sum(g)) for g in product(range(GAPS + 1), repeat=ORDER - 1) if sum(g) <= GAPS]
 BLOCK = 1 << 20
 COST = 1.0  # of a mistake, against the size of the machine's weights
@@ -45,7 +45,7 @@ def letter_classes() -> np.ndarray:
         letter = chr(c)
         if letter.isalpha():
             low = ord(letter.lower()[0])
-            table[c] = low - 96 if 97 <= low <= 122 else 27 + low % 5
+            table[c] = low - 96 if 97 <= low <= 122 else 27 + low % 4
         elif chr(c).isspace():
             table[c] = BLANK
     return table
@@ -54,7 +54,8 @@ def letter_classes() -> np.ndarray:
 def letters_of(text: str, table: np.ndarray) -> np.ndarray:
     """Letter classes of a text; signs that separate single letters, as in 'a-b-c', are left out."""
     classes = table[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
-    letter = np.concatenate(([False, False], classes - 1 < CLASSES, [False, False]))
+    classes = np.concatenate(([BLANK], classes)).astype(np.uint8)
+    letter = np.concatenate(([False, False], (classes > 0) & (classes < BLANK), [False, False]))
     single = letter[2:-2] & ~letter[1:-3] & ~letter[3:-1]
     between = np.concatenate(([False], single[:-2] & single[2:], [False])) if len(single) > 2 else np.zeros(len(single), bool)
     return classes[~(between & ~letter[2:-2])]
@@ -64,9 +65,7 @@ def responses(letters: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weights of all subsequences that start at each place."""
     padded = np.concatenate((letters, np.zeros(ORDER + GAPS, np.uint8))).astype(np.int32)
     n = len(letters)
-    blank = padded == BLANK
-    word = np.cumsum(blank, dtype=np.int32)
-    padded[blank] = 0
+    word = np.cumsum(padded == BLANK, dtype=np.int32)
     out = np.zeros(n, np.float32)
     for gaps, price in OFFSETS:
         code, at = padded[:n], 0
@@ -96,7 +95,7 @@ def subsequences(window: np.ndarray) -> dict[int, float]:
                 at += g + 1
                 whole = whole and padded[at] > 0
                 code = code * CLASSES + padded[at]
-            if whole and BLANK not in padded[start:at + 1]:
+            if whole and BLANK not in padded[start + 1:at + 1]:
                 out[code] = out.get(code, 0.0) + price
     return out
 
@@ -131,13 +130,12 @@ def keyness(texts: list[str], toxic: np.ndarray, table: np.ndarray) -> np.ndarra
     counts = np.zeros((2, CLASSES ** ORDER), np.int32)
     for text, label in zip(texts, toxic):
         x = letters_of(text, table).astype(np.int32)
-        x[x == BLANK] = 0
         codes = x[:max(0, len(x) - ORDER + 1)].copy()
         whole = codes > 0
         for i in range(1, ORDER):
             following = x[i:i + len(codes)]
             codes = codes * CLASSES + following
-            whole &= following > 0
+            whole &= (following > 0) & (following < BLANK)
         counts[int(label), np.unique(codes[whole])] += 1
     share = (counts + 0.5) / (np.bincount(toxic.astype(int), minlength=2)[:, None] + 1)
     gain = np.log(share[1] / share[0])
