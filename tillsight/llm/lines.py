@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
-from tillsight.session import materialize
+from tillsight.session import materialize, state_dir
 
 # Twelve characters from the start of a word, or from any Chinese, Japanese, Korean or Thai letter.
 ANCHORED = r"(?:(?<![^ \t])|(?=[฀-๿぀-ヿ㐀-鿿가-힯]))(?=(\S(?s:.{11})))"
@@ -40,27 +40,42 @@ def shingles(line: Column, width: int) -> Column:
     return F.array_distinct(F.transform(every, lambda s: F.xxhash64(s)))
 
 
-def similar_pairs(pairs: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A written table of few columns, to be broadcast only up to ``rows`` rows and else shuffled."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
     """The candidate ``pairs`` (a, b) of lines whose shingle sets reach the Jaccard ``similarity``."""
-    one, other = (shingled.select(F.col("line_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
+    one, other = (texts.select(F.col("line_id").alias(x), F.col("line").alias(f"{x}_line"), F.col("n").alias(f"{x}_n"))
+                  for x in "ab")
+
+    def alike(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return shared >= similarity * (F.size(sets["a"]) + F.size(sets["b"]) - shared)
+
+    both = F.struct(shingles(F.col("a_line"), width).alias("a"), shingles(F.col("b_line"), width).alias("b"))
+    # Sets of too different size cannot reach the similarity, whatever they share.
     return (pairs.join(one, "a").join(other, "b")
-            .where(shared >= similarity * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b"))
+            .where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
+            .where(F.transform(F.array(both), alike)[0]).select("a", "b"))
+
 
+def repeated_lines(signed: DataFrame, lines: DataFrame, similarity: float, width: int) -> DataFrame:
+    """(line_id, component) of distinct lines with a near one.
 
-def repeated_lines(lines: DataFrame, similarity: float, width: int) -> DataFrame:
-    """(line_id, component) of distinct lines with a near one; ``lines`` has line_id and line, repeats allowed."""
-    keyed = materialize(lines.select("line_id", F.explode(bands(F.col("line"))).alias("band"))
-                        .where("band is not null"))
+    ``signed`` has line_id and bands of every line, ``lines`` has line_id and line; both may repeat.
+    """
+    keyed = signed.select("line_id", F.explode("bands").alias("band")).where("band is not null")
     shared = materialize(keyed.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last"))
                          .where("a <> last").drop("last"))
-    members = materialize(keyed.join(shared, "band").distinct())
-    needed = members.select("line_id").distinct()
-    shingled = materialize(lines.join(needed, "line_id", "left_semi").groupBy("line_id")
-                           .agg(F.min("line").alias("line")).select("line_id", shingles(F.col("line"), width).alias("shingles")))
+    members = materialize(keyed.join(broadcast_if_small(shared), "band").distinct())
+    needed = materialize(members.select("line_id").distinct())
+    texts = materialize(lines.join(broadcast_if_small(needed), "line_id", "left_semi").dropDuplicates(["line_id"])
+                        .withColumn("n", F.size(shingles(F.col("line"), width))))
     # First every line with the first of its band: that unites large groups without comparing all their pairs.
     firsts = members.where("line_id <> a").select("a", F.col("line_id").alias("b")).distinct()
-    links = materialize(similar_pairs(firsts, shingled, similarity))
+    links = materialize(similar_pairs(firsts, texts, similarity, width))
     groups = materialize(connected_components(links))
     # Then whatever shares a band and is still apart.
     placed = materialize(members.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
@@ -70,7 +85,7 @@ def repeated_lines(lines: DataFrame, similarity: float, width: int) -> DataFrame
     apart = materialize(placed.where("line_id <> a").join(open_bands, "band", "left_semi"))
     left, right = (apart.select("band", F.col("line_id").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
     rest = left.join(right, "band").where("a < b and a_component <> b_component").select("a", "b").distinct()
-    more = materialize(similar_pairs(rest, shingled, similarity))
+    more = materialize(similar_pairs(rest, texts, similarity, width))
     if more.isEmpty():
         return groups.withColumnRenamed("node", "line_id")
     return materialize(connected_components(links.union(more))).withColumnRenamed("node", "line_id")
@@ -87,23 +102,25 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
     Rows equal in id and text are one document and change alike. ``count_column`` adds the number of
     removed lines. Lines are identified by 64-bit hashes.
     """
+    spark = docs.sparkSession
     document = F.xxhash64(F.col(id_column), F.col(text_column))
     numbered = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line"))
     lines = numbered.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
-    groups = repeated_lines(lines.select("line_id", "line"), similarity, width)
+    folder = state_dir(spark, "lines")
+    lines.select("line_id", "document", "place", bands(F.col("line")).alias("bands")).write.parquet(folder)
+    signed = spark.read.parquet(folder)
+    groups = repeated_lines(signed, lines.select("line_id", "line"), similarity, width)
     # Document and place as one number, so that the first occurrence is a plain minimum.
     at = (F.col("document").cast("decimal(38,0)") * F.lit(1 << 31) + F.col("place")).cast("decimal(38,0)")
-    places = materialize(lines.select("line_id", at.alias("at")))
+    places = signed.select("line_id", "document", "place", at.alias("at"))
     distinct = places.groupBy("line_id").agg(F.min("at").alias("at"), F.count("*").alias("n"))
     grouped = distinct.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = grouped.groupBy("component").agg(F.min("at").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeats = materialize(grouped.join(kept.drop("n"), "component").select("line_id", "kept"))
-    place = F.pmod(F.col("at"), F.lit(1 << 31)).cast("int")
-    removed = materialize(places.join(repeats, "line_id").where("at <> kept")
-                          .select(((F.col("at") - place) / F.lit(1 << 31)).cast("long").alias("_document"), place.alias("place"))
-                          .groupBy("_document").agg(F.collect_set("place").alias("_removed")))
+    removed = materialize(places.join(broadcast_if_small(repeats), "line_id").where("at <> kept")
+                          .groupBy(F.col("document").alias("_document")).agg(F.collect_set("place").alias("_removed")))
     rest = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    out = docs.withColumn("_document", document).join(removed, "_document", "left").withColumn(
+    out = docs.withColumn("_document", document).join(broadcast_if_small(removed), "_document", "left").withColumn(
         text_column, F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(rest))
     if count_column:
         return out.withColumn(count_column, F.greatest(F.size("_removed"), F.lit(0))).select(*docs.columns, count_column)
