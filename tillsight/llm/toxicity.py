@@ -149,16 +149,22 @@ def fit_machine(windows: list[np.ndarray], labels: np.ndarray, landmarks: int) -
     chosen = [*toxic[:: max(1, len(toxic) * 3 // (2 * landmarks) + 1)], *clean[:: max(1, 3 * len(clean) // landmarks)]]
     chosen = [i for i in chosen if rows[i]][:2 * landmarks]
     columns = {c: k for k, c in enumerate(sorted({c for i in chosen for c in rows[i]}))}
-    matrix = np.zeros((len(rows), len(columns)), np.float32)
-    for i, row in enumerate(rows):
-        for c, v in row.items():
-            if c in columns:
-                matrix[i, columns[c]] = v
-    marks = matrix[chosen] / np.maximum(np.linalg.norm(matrix[chosen], axis=1, keepdims=True), 1e-9)
+
+    def dense(some: list[dict[int, float]]) -> np.ndarray:
+        matrix = np.zeros((len(some), len(columns)), np.float32)
+        for i, row in enumerate(some):
+            for c, v in row.items():
+                if c in columns:
+                    matrix[i, columns[c]] = v
+        return matrix
+
+    marks = dense([rows[i] for i in chosen])
+    marks /= np.maximum(np.linalg.norm(marks, axis=1, keepdims=True), 1e-9)
+    kernel = np.concatenate([dense(rows[i:i + 500]) @ marks.T for i in range(0, len(rows), 500)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > FLOOR * values.max()
     lift = vectors[:, keep] / np.sqrt(values[keep])
-    x = np.column_stack((matrix @ marks.T @ lift, np.ones(len(rows))))
+    x = np.column_stack((kernel @ lift, np.ones(len(rows))))
     y = np.where(labels, 1.0, -1.0)
     cost = np.where(labels, len(clean) / max(1, len(toxic)), 1.0) * COST
     w = np.zeros(x.shape[1])
@@ -224,7 +230,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_colum
     return [r[0] for r in rows], np.array([r[1] == 1 for r in rows], bool)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1500, id_column: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000, id_column: str = "doc_id",
                  text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Train on at most ``per_label`` texts of either label; null labels and texts are left out."""
     return train(*labelled_sample(docs, labels, per_label, id_column, text_column, label_column))
