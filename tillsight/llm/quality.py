@@ -79,11 +79,12 @@ def calibrate(value: np.ndarray, y: np.ndarray) -> np.ndarray:
 def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 4, share: float = 0.05) -> list[tuple[np.ndarray, np.ndarray]]:
     """(weights, calibration) of each view; ``labels`` are 0, 1 or -1 where unknown.
 
-    Every fourth labelled row is kept for calibration. Each round, both views label the ``share``
+    Every fourth row of either label is kept for calibration. Each round, both views label the ``share``
     of the unknown rows that they are surest of, in the proportions of the labels, for the other.
     """
     known = np.flatnonzero(labels >= 0)
-    checked, taught = known[::4], np.setdiff1d(known, known[::4])
+    checked = np.concatenate([known[labels[known] == y][::4] for y in (0, 1)])
+    taught = np.setdiff1d(known, checked)
     positive = float((labels[taught] == 1).mean()) if len(taught) else 0.5
     given = [labels.copy(), labels.copy()]
     for g in given:
