@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.plans import incremental, shops, uploads
-from tillsight.streaming.staging import UploadStager
+from tillsight.streaming.monthly import monthly_changes, monthly_totals, start_monthly_revenue
+from tillsight.streaming.staging import staged_lines
 from tillsight.sources.tables import read_table
 
 
@@ -85,23 +86,30 @@ def test_snapshot_fields_equal_operators(spark, small_dir):
         assert sum(snap["monthly_revenue"].values()) == pytest.approx(snap["total_revenue"], abs=0.01 * 40)
 
 
-def test_staging_resumes_without_loss_or_doubling(spark, small_dir, tmp_path):
+def test_staging_loses_and_doubles_nothing(spark, small_dir, tmp_path):
+    """Files out of time order, uploads split over batches, a late replay and a restart give what one run gives."""
     orders = read_table(spark, small_dir, "shop_orders")
-    files = read_table(spark, small_dir, "upload_files")
-    stager = UploadStager(spark, str(tmp_path / "state"))
-    assert stager.run_once(orders, files, max_uploads=40)
-    # A run that stopped before its commit marker: written, never committed.
-    pending = stager.pending_uploads(orders, 40)
-    stager.stage_run(1, pending, orders, files)
-    assert stager.committed_runs() == [0]
-    resumed = UploadStager(spark, str(tmp_path / "state"))
-    resumed.run_all(orders, files, max_uploads=40)
-    staged = resumed.staged()
-    whole = orders.dropDuplicates(["upload_id", "line_no"]).count()
-    assert staged.count() == whole
-    assert staged.select("upload_id", "line_no").distinct().count() == whole
+    source, sink, checkpoint = (str(tmp_path / x) for x in ("source.parquet", "sink", "checkpoint"))
+
+    def run():
+        start_monthly_revenue(spark, source, orders.schema, sink, checkpoint, files_per_batch=1).awaitTermination()
+
+    late_first = orders.orderBy(F.col("ingested_at").desc())
+    late_first.where("line_no % 2 = 0").coalesce(1).write.parquet(source)
+    run()
+    late_first.where("line_no % 2 = 1").coalesce(1).write.mode("append").parquet(source)
+    orders.where("line_no < 5").coalesce(1).write.mode("append").parquet(source)
+    run()
     one_shot = incremental.load_new_uploads(spark, small_dir)
-    assert staged.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(staged).count() == 0
+    staged = staged_lines(spark, sink)
+    columns = [c for c in staged.columns if c != "file_name"]
+    assert staged.count() == orders.select("upload_id", "line_no").distinct().count()
+    assert staged.select(columns).exceptAll(one_shot.select(columns)).isEmpty()
+    totals = {(r.shop_id, r.month): (r.revenue, r.lines) for r in monthly_totals(spark, sink).collect()}
+    last = {}
+    for r in monthly_changes(spark, sink).orderBy("batch_id").collect():
+        last[r.shop_id, r.month] = (r.revenue, r.lines)
+    assert all(last[k] == v for k, v in totals.items())
 
 
 def test_stream_totals_match_batch(spark, small_dir):

@@ -1,60 +1,51 @@
 """Incremental and streaming jobs run to completion over the current tables.
 
-State (commit logs, stream checkpoints, sinks) goes to a new folder under the session's
-checkpoint folder for every call, so each call is a complete, self-contained run.
+State (stream checkpoints and sinks) goes to a new folder under the session's checkpoint folder for
+every call, so each call is a complete, self-contained run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.session import state_dir
 from tillsight.sources.tables import read_table, table_path
-from tillsight.streaming.monthly import monthly_totals, start_monthly_revenue
+from tillsight.streaming.monthly import monthly_changes, monthly_totals, start_monthly_revenue
 from tillsight.streaming.replies import parsed_replies, start_reply_parsing
-from tillsight.streaming.staging import UploadStager
+from tillsight.streaming.staging import staged_lines, start_staging
 
 
-def load_new_uploads(spark: SparkSession, data_dir: str, max_uploads: int | None = None) -> DataFrame:
-    """Stage all pending uploads run by run and return the committed staged table."""
-    stager = UploadStager(spark, state_dir(spark, "staged-uploads"))
-    stager.run_all(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "upload_files"),
-                   max_uploads)
-    return stager.staged()
+def load_new_uploads(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """All order lines received so far, staged batch by batch, each line once."""
+    state = state_dir(spark, "staged-uploads")
+    start_staging(spark, table_path(data_dir, "shop_orders"), read_table(spark, data_dir, "shop_orders").schema,
+                  f"{state}/sink", f"{state}/checkpoint", read_table(spark, data_dir, "upload_files"),
+                  files_per_batch).awaitTermination()
+    return staged_lines(spark, f"{state}/sink")
 
 
-def _table_dir_and_name(data_dir: str, name: str) -> tuple[str, str]:
-    path = table_path(data_dir, name)
-    return path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]
+def run_monthly_stream(spark: SparkSession, data_dir: str) -> str:
+    """Run the monthly revenue stream over the order lines and return its sink."""
+    state = state_dir(spark, "stream-monthly-revenue")
+    start_monthly_revenue(spark, table_path(data_dir, "shop_orders"), read_table(spark, data_dir, "shop_orders").schema,
+                          f"{state}/sink", f"{state}/checkpoint").awaitTermination()
+    return f"{state}/sink"
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue per shop and month over the order-line stream, to its final state."""
-    folder, name = _table_dir_and_name(data_dir, "shop_orders")
-    schema = read_table(spark, data_dir, "shop_orders").schema
-    state = state_dir(spark, "stream-monthly-revenue")
-    query = start_monthly_revenue(spark, folder, schema, f"{state}/sink", f"{state}/checkpoint", name)
-    query.awaitTermination()
-    return monthly_totals(spark, f"{state}/sink")
+    return monthly_totals(spark, run_monthly_stream(spark, data_dir))
+
+
+def stream_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new totals of the (shop, month) rows that each micro-batch of the order-line stream changed."""
+    return monthly_changes(spark, run_monthly_stream(spark, data_dir))
 
 
 def stream_parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight records parsed from the reply stream, one per reply id."""
-    folder, name = _table_dir_and_name(data_dir, "model_replies")
-    schema = read_table(spark, data_dir, "model_replies").schema
     state = state_dir(spark, "stream-replies")
-    query = start_reply_parsing(spark, folder, schema, f"{state}/out", f"{state}/checkpoint", name)
-    query.awaitTermination()
+    start_reply_parsing(spark, table_path(data_dir, "model_replies"), read_table(spark, data_dir, "model_replies").schema,
+                        f"{state}/out", f"{state}/checkpoint").awaitTermination()
     return parsed_replies(spark, f"{state}/out").select(
         "reply_id", "shop_id", "ok", "summary", "alerts", "positives", "recommendations", "forecast_note")
-
-
-def stream_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The (shop, month) rows each micro-batch of the order-line stream changed."""
-    folder, name = _table_dir_and_name(data_dir, "shop_orders")
-    schema = read_table(spark, data_dir, "shop_orders").schema
-    state = state_dir(spark, "stream-monthly-revenue")
-    start_monthly_revenue(spark, folder, schema, f"{state}/sink", f"{state}/checkpoint", name).awaitTermination()
-    return spark.read.parquet(f"{state}/sink/deltas").select(
-        "batch_id", "shop_id", "month", F.col("revenue").cast("double"), "lines")

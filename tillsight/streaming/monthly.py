@@ -1,13 +1,4 @@
-"""Running revenue per shop and month, maintained by Structured Streaming as lines arrive.
-
-Replayed deliveries are identical copies, so duplicates are dropped on the line key within
-a watermark on ``ingested_at``: state stays bounded by the replay window, and a copy that
-arrives after the window is late data and dropped as well. Each micro-batch stages its
-lines (per-file date pattern over the file's lines in the batch), reduces them to
-(shop, month) deltas and writes them under its batch id; a re-executed batch overwrites its
-own folder, so the sink is idempotent. The running totals are the sum of all deltas.
-Late files of old months simply add to their month.
-"""
+"""Running revenue per shop and month, kept up to date by Structured Streaming as lines arrive."""
 
 from __future__ import annotations
 
@@ -17,42 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.aggregates import MONEY_SUM_TYPE
 from tillsight.functions.calendar import month_label
-from tillsight.operators.staging import stage_lines
+from tillsight.streaming.staging import staged_lines, start_staging
 
-REPLAY_WINDOW = "7 days"
 
+def by_month(staged: DataFrame) -> DataFrame:
+    return staged.where("order_ts is not null and revenue is not null").groupBy(
+        "shop_id", month_label(F.col("order_ts")).alias("month")).agg(
+        F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).cast("double").alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
-def _write_deltas(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_lines(batch, None).filter(F.col("order_ts").isNotNull() & F.col("revenue").isNotNull())
-        delta = staged.groupBy("shop_id", month_label(F.col("order_ts")).alias("month")).agg(
-            F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"), F.count(F.lit(1)).alias("lines"))
-        delta.write.mode("overwrite").parquet(f"{sink}/deltas/batch_id={batch_id}")
-    return write
 
+def start_monthly_revenue(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    """Stage arriving lines and write the new totals of the shops that each micro-batch touches."""
+    def write_changes(session: SparkSession, batch_id: int) -> None:
+        shops = session.read.parquet(f"{sink}/received/batch_id={batch_id}").select("shop_id").distinct()
+        new = by_month(staged_lines(session, sink, batch_id).join(shops, "shop_id", "left_semi"))
+        if batch_id:
+            old = by_month(staged_lines(session, sink, batch_id - 1).join(shops, "shop_id", "left_semi"))
+            new = new.exceptAll(old)
+        new.write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
 
-def start_monthly_revenue(spark: SparkSession, source_dir: str, schema, sink: str, checkpoint: str,
-                          file_pattern: str = "*.parquet", files_per_batch: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream over order-line files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(source_dir)
-    # Watermarks need a time-zone-aware timestamp; the cast keeps the wall-clock value.
-    timed = lines.withColumn("_event_time", F.col("ingested_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", REPLAY_WINDOW).dropDuplicatesWithinWatermark(["upload_id", "line_no"])
-    writer = unique.writeStream.foreachBatch(_write_deltas(sink)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_staging(spark, source, schema, sink, checkpoint, files_per_batch=files_per_batch, after=write_changes)
 
 
 def monthly_changes(spark: SparkSession, sink: str) -> DataFrame:
-    """(batch_id, shop_id, month, revenue, lines): the months each micro-batch changed."""
-    return spark.read.parquet(f"{sink}/deltas")
+    """(batch_id, shop_id, month, revenue, lines): the new totals of the months that each micro-batch changed."""
+    return spark.read.parquet(f"{sink}/changes").select("batch_id", "shop_id", "month", "revenue", "lines")
 
 
 def monthly_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """(shop_id, month, revenue, lines) over every batch written so far."""
-    return monthly_changes(spark, sink).groupBy("shop_id", "month").agg(
-        F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines"))
+    """(shop_id, month, revenue, lines) over every line received so far, however late."""
+    return by_month(staged_lines(spark, sink))

@@ -1,33 +1,27 @@
 """Model replies parsed as they are stored, one insight record per reply id.
 
-A reply stored twice is an identical copy; duplicates are dropped on ``reply_id`` within a
-watermark on ``requested_at`` and the parsed records go to a file sink, whose commit log
-makes the output exactly-once across restarts.
+The file sink's commit log makes the written records exactly-once across restarts. A reply stored
+twice is an identical copy, however late it comes, and is dropped on reading.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.insights import parse_replies
+from tillsight.streaming.staging import as_pattern
 
-REPLAY_WINDOW = "7 days"
 
-
-def start_reply_parsing(spark: SparkSession, source_dir: str, schema, out: str, checkpoint: str,
-                        file_pattern: str = "*.parquet", files_per_batch: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+def start_reply_parsing(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Parse all reply files now in ``source`` (a Parquet file or folder) that the checkpoint does not know."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    replies = reader.parquet(source_dir)
-    # Watermarks need a time-zone-aware timestamp; the cast keeps the wall-clock value.
-    timed = replies.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", REPLAY_WINDOW).dropDuplicatesWithinWatermark(["reply_id"])
-    return (parse_replies(unique).writeStream.format("parquet").option("path", out)
+    return (parse_replies(reader.parquet(as_pattern(source))).writeStream.format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
 
 
 def parsed_replies(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).distinct()

@@ -1,96 +1,65 @@
-"""Incremental staging of newly arrived order lines, resumable after any stop.
+"""Order lines staged as they arrive, losing and doubling none whatever their order.
 
-A received file is the unit of work: each run stages every line of the uploads not yet
-processed (the per-file date pattern needs the whole file), then records those upload
-ids and finally writes a commit marker. Readers only see committed runs, and a run that
-stopped before its marker is written again from scratch under the same run number, so
-a restart neither loses nor doubles a line. Replayed copies of a line collapse inside
-the run; copies arriving after their upload was processed are ignored.
+The stream's own checkpoint records which files were read. Each micro-batch keeps its raw lines and
+stages every upload that it touches again, from all lines received of it so far, because the date
+format is chosen over a whole file. The latest result of an upload replaces earlier ones, so lines
+that come late, twice or spread over several batches all end in one staged line each. A batch that
+runs again after a stop overwrites its own folders.
 
-Layout under the state folder::
+Layout under the sink::
 
-    staged/run=<k>/      typed lines of run k
-    processed/run=<k>/   upload ids staged by run k
-    _commits/run=<k>/    commit marker of run k
+    received/batch_id=<k>/   raw lines of batch k
+    staged/batch_id=<k>/     typed lines of the uploads that batch k touched
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.staging import STAGED_COLUMNS, stage_lines
 
 
-class UploadStager:
-    def __init__(self, spark: SparkSession, state: str):
-        self.spark = spark
-        self.state = state.rstrip("/")
-
-    def committed_runs(self) -> list[int]:
-        try:
-            rows = self.spark.read.json(f"{self.state}/_commits").select("run").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r["run"]) for r in rows)
-
-    def _processed(self, runs: list[int]) -> DataFrame:
-        empty = self.spark.createDataFrame([], "upload_id long")
-        if not runs:
-            return empty
-        return self.spark.read.parquet(f"{self.state}/processed").where(F.col("run").isin(runs)).select("upload_id")
-
-    def pending_uploads(self, shop_orders: DataFrame, max_uploads: int | None = None) -> DataFrame:
-        """Uploads with lines that no committed run has staged, oldest arrival first."""
-        arrived = shop_orders.groupBy("upload_id").agg(F.min("ingested_at").alias("_first"))
-        pending = arrived.join(self._processed(self.committed_runs()), "upload_id", "left_anti")
-        if max_uploads is not None:
-            pending = pending.orderBy("_first", "upload_id").limit(max_uploads)
-        return pending.select("upload_id")
-
-    def stage_run(self, run: int, uploads: DataFrame, shop_orders: DataFrame, upload_files: DataFrame | None) -> None:
-        """Write run ``run`` without committing it (overwrites any earlier attempt of the same run)."""
-        lines = shop_orders.join(uploads, "upload_id", "left_semi")
-        staged = stage_lines(lines, upload_files).select(*STAGED_COLUMNS)
-        staged.write.mode("overwrite").parquet(f"{self.state}/staged/run={run}")
-        uploads.write.mode("overwrite").parquet(f"{self.state}/processed/run={run}")
-
-    def commit(self, run: int) -> None:
-        self.spark.createDataFrame([(run,)], "run long").coalesce(1).write.mode("overwrite").json(
-            f"{self.state}/_commits/run={run}")
-
-    def run_once(self, shop_orders: DataFrame, upload_files: DataFrame | None = None,
-                 max_uploads: int | None = None) -> bool:
-        """Stage the next batch of pending uploads; False when nothing was pending."""
-        runs = self.committed_runs()
-        run = (runs[-1] + 1) if runs else 0
-        # The pending set is written and read back, so the staged lines and the processed list agree.
-        pending = self.pending_uploads(shop_orders, max_uploads)
-        pending.write.mode("overwrite").parquet(f"{self.state}/pending/run={run}")
-        uploads = self.spark.read.parquet(f"{self.state}/pending/run={run}")
-        if uploads.isEmpty():
-            return False
-        self.stage_run(run, uploads, shop_orders, upload_files)
-        self.commit(run)
-        return True
-
-    def run_all(self, shop_orders: DataFrame, upload_files: DataFrame | None = None,
-                max_uploads: int | None = None) -> int:
-        runs = 0
-        while self.run_once(shop_orders, upload_files, max_uploads):
-            runs += 1
-        return runs
-
-    def staged(self) -> DataFrame:
-        """Lines of committed runs only."""
-        runs = self.committed_runs()
-        if not runs:
-            return self.spark.createDataFrame([], stage_schema())
-        return self.spark.read.parquet(f"{self.state}/staged").where(F.col("run").isin(runs)).select(*STAGED_COLUMNS)
-
-
-def stage_schema() -> str:
-    return ("upload_id long, line_no long, shop_id long, file_name string, bill_no string, "
-            "order_ts timestamp_ntz, product string, category string, quantity double, unit_price string, "
-            "revenue double, store string, ingested_at timestamp_ntz")
+def restage(batch: DataFrame, batch_id: int, sink: str, upload_files: DataFrame | None = None) -> None:
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{sink}/received/batch_id={batch_id}")
+    received = spark.read.schema(f"{batch.schema.toDDL()}, batch_id long").parquet(f"{sink}/received")
+    touched = received.where(F.col("batch_id") == batch_id).select("upload_id").distinct()
+    lines = received.where(F.col("batch_id") <= batch_id).drop("batch_id").join(touched, "upload_id", "left_semi")
+    stage_lines(lines, upload_files).select(*STAGED_COLUMNS).write.mode("overwrite").parquet(
+        f"{sink}/staged/batch_id={batch_id}")
+
+
+def as_pattern(source: str) -> str:
+    """The path as a pattern that matches it alone: streams take a single file only that way, and folders as well."""
+    source = source.rstrip("/")
+    return f"{source[:-1]}[{source[-1]}]"
+
+
+def start_staging(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
+                  upload_files: DataFrame | None = None, files_per_batch: int | None = None,
+                  after: Callable[[SparkSession, int], None] | None = None) -> StreamingQuery:
+    """Stage all order-line files now in ``source`` (a Parquet file or folder) that the checkpoint does not know."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        restage(batch, batch_id, sink, upload_files)
+        if after:
+            after(batch.sparkSession, batch_id)
+
+    return (reader.parquet(as_pattern(source)).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def staged_lines(spark: SparkSession, sink: str, up_to: int | None = None) -> DataFrame:
+    """Every received line once, from the latest staging of its upload (as of batch ``up_to``)."""
+    staged = spark.read.parquet(f"{sink}/staged")
+    if up_to is not None:
+        staged = staged.where(F.col("batch_id") <= up_to)
+    latest = staged.groupBy("upload_id").agg(F.max("batch_id").alias("batch_id"))
+    return staged.join(latest, ["upload_id", "batch_id"], "left_semi").select(*STAGED_COLUMNS)
