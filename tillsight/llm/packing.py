@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from struct import pack
 from zlib import crc32
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tillsight.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Words whose token ids a task remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 
 def text_encoder(vocabulary: str):
@@ -44,7 +45,8 @@ def text_encoder(vocabulary: str):
 
     def learn(words: list[str]) -> None:
         for word, coded in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            known[word] = b"".join([i.to_bytes(4, "little") for i in coded.ids])
+            ids = coded.ids
+            known[word] = pack(f"<{len(ids)}I", *ids)
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -54,12 +56,15 @@ def text_encoder(vocabulary: str):
                 known.clear()
                 known[""] = b""
                 new = set(words)
-            # A full stop or comma after letters is a token of its own.
-            plain = {w for w in new if not (w[-1:] in (".", ",") and w[:-1].isascii() and w[:-1].isalpha())}
-            stems = {w[:-1] for w in new - plain}
-            learn(list(plain | (stems | {".", ","}).difference(known)))
-            for w in new - plain:
-                known[w] = known[w[:-1]] + known[w[-1]]
+            # Case is ignored, and a full stop or comma after letters is a token of its own.
+            stems = {}
+            for w in new:
+                stem = w[:-1] if w[-1] in ".," else w
+                if stem.isalpha() and "Σ" not in stem:  # whose lower case depends on its place
+                    stems[w] = stem.lower()
+            learn(list((new.difference(stems) | {".", ",", *stems.values()}).difference(known)))
+            for w, stem in stems.items():
+                known[w] = known[stem] + known[w[-1]] if w[-1] in ".," else known[stem]
         return b"".join(map(known.__getitem__, words))
 
     return encode
