@@ -1,8 +1,8 @@
 """Session helpers: where reliable intermediate results and job state are written.
 
-Intermediate tables are cut from their lineage with ``DataFrame.checkpoint`` into the
-shared folder named by ``spark.checkpoint.dir``, so a lost executor costs a re-read, not a
-recomputation of the whole upstream plan. On a cluster that setting must name shared
+Intermediate tables are written as Parquet into the shared folder named by
+``spark.checkpoint.dir``, so a lost executor costs a re-read, not a recomputation of the
+whole upstream plan, and later steps read only the columns they need. On a cluster that setting must name shared
 storage; only a local-mode session without it gets a private scratch folder.
 """
 
@@ -38,6 +38,10 @@ def state_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and continue from the written copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into the checkpoint folder and continue from the written copy.
+
+    Spark knows the copy's size, so joins with it are broadcast when it is small.
+    """
+    path = state_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
