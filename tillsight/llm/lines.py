@@ -9,7 +9,9 @@ component of lines one occurrence stays.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from tillsight.session import materialize, state_dir
 # Twelve characters from the start of a word, or from any Chinese, Japanese, Korean or Thai letter.
 ANCHORED = r"(?:(?<![^ \t])|(?=[฀-๿぀-ヿ㐀-鿿가-힯]))(?=(\S(?s:.{11})))"
 
+WORDS = 8  # 64-bit words in the bitmap of a shingle set
+
 
 def bands(line: Column, smallest: int = 4) -> Column:
     """A key for each pair of the line's ``smallest`` shingle hashes; null where it has fewer shingles."""
@@ -45,19 +49,44 @@ def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def set_summary(hashes: Column) -> Column:
+    """The size ``n`` of a set of hashes and its bitmap: 512 bits, of which every hash sets one."""
+    def word(of: Column, w: int) -> Column:
+        mine = F.filter(of, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(WORDS - 1)) == w)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.transform(F.array(hashes), lambda of: F.struct(F.size(of).alias("n"), *[
+        word(of, w).alias(f"w{w}") for w in range(WORDS)]))[0]
+
+
+def most_shared(one: Column, other: Column) -> Column:
+    """No two sets with these summaries share more: a bit that one alone has is of an element it has alone."""
+    def left(x: Column, y: Column) -> Column:
+        return x["n"] - reduce(add, [F.bit_count(x[f"w{w}"].bitwiseAND(F.bitwise_not(y[f"w{w}"]))) for w in range(WORDS)])
+
+    return F.least(left(one, other), left(other, one))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The candidate ``pairs`` (a, b) of lines whose shingle sets reach the Jaccard ``similarity``."""
-    one, other = (texts.select(F.col("line_id").alias(x), F.col("line").alias(f"{x}_line"), F.col("n").alias(f"{x}_n"))
-                  for x in "ab")
+    """The candidate ``pairs`` (a, b) of lines whose shingle sets reach the Jaccard ``similarity``.
+
+    Pairs whose summaries rule that out are left before their texts are fetched.
+    """
+    def side(column: str, name: str) -> DataFrame:
+        return texts.select(F.col("line_id").alias(name), F.col(column).alias(f"{name}_{column}"))
+
+    def enough(shared: Column, one: Column, other: Column) -> Column:
+        return shared >= similarity * (one + other - shared)
 
     def alike(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets["a"], sets["b"]))
-        return shared >= similarity * (F.size(sets["a"]) + F.size(sets["b"]) - shared)
+        return enough(F.size(F.array_intersect(sets["a"], sets["b"])), F.size(sets["a"]), F.size(sets["b"]))
 
+    one, other = F.col("a_summary"), F.col("b_summary")
+    possible = (pairs.join(side("summary", "a"), "a").join(side("summary", "b"), "b")
+                .where(enough(most_shared(one, other), one["n"], other["n"])).select("a", "b"))
     both = F.struct(shingles(F.col("a_line"), width).alias("a"), shingles(F.col("b_line"), width).alias("b"))
-    # Sets of too different size cannot reach the similarity, whatever they share.
-    return (pairs.join(one, "a").join(other, "b")
-            .where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
+    return (materialize(possible).join(side("line", "a"), "a").join(side("line", "b"), "b")
             .where(F.transform(F.array(both), alike)[0]).select("a", "b"))
 
 
@@ -72,7 +101,7 @@ def repeated_lines(signed: DataFrame, lines: DataFrame, similarity: float, width
     members = materialize(keyed.join(broadcast_if_small(shared), "band").distinct())
     needed = materialize(members.select("line_id").distinct())
     texts = materialize(lines.join(broadcast_if_small(needed), "line_id", "left_semi").dropDuplicates(["line_id"])
-                        .withColumn("n", F.size(shingles(F.col("line"), width))))
+                        .withColumn("summary", set_summary(shingles(F.col("line"), width))))
     # First every line with the first of its band: that unites large groups without comparing all their pairs.
     firsts = members.where("line_id <> a").select("a", F.col("line_id").alias("b")).distinct()
     links = materialize(similar_pairs(firsts, texts, similarity, width))
