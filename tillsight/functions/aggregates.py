@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Money is summed as a decimal so the result does not depend on partitioning or row order.
 MONEY_SUM_TYPE = "decimal(28,6)"
 
 
-def money_sum(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(MONEY_SUM_TYPE)).cast("double")
+def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum as a double; amounts too large for the decimal type, such as a barcode typed into
+    the amount column, make it a plain sum of doubles."""
+    c = (F.col(c) if isinstance(c, str) else c).cast("double")
+    exact = c.try_cast(MONEY_SUM_TYPE)
+    parts = [F.try_sum(exact), F.count_if(c.isNotNull() & exact.isNull()), F.sum(c)]
+    total, too_large, plain = [p.over(over) for p in parts] if over is not None else parts
+    return F.when(too_large == 0, total.cast("double")).otherwise(plain)
 
 
 def money_avg(c: Column | str) -> Column:

@@ -61,8 +61,8 @@ def seasonal_residuals(series: DataFrame, by: Sequence[str] = ("shop_id",)) -> D
 
 def revenue_forecast(series: DataFrame, by: Sequence[str] = ("shop_id",), periods: int = 3) -> DataFrame:
     """(by..., month, forecast, lower, upper), rounded half-even to 2 decimals."""
-    if not 1 <= periods <= 120:
-        raise ValueError("periods must be between 1 and 120")
+    if not 1 <= periods <= 6:
+        raise ValueError("periods must be between 1 and 6")
     res = seasonal_residuals(series, by)
     head = res.groupBy(*by).agg(
         F.max("month").alias("_last"), F.max("x").alias("_xmax"), F.first("spread").alias("spread"),

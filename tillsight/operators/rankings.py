@@ -55,7 +55,7 @@ def top_categories(categories: DataFrame, by: Sequence[str] = ("shop_id",), n: i
 def top_product_share(products: DataFrame, by: Sequence[str] = ("shop_id",), n: int = 7) -> DataFrame:
     """The n best products and each one's share of those n (not of all revenue)."""
     top = top_products(products, by, n)
-    return top.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(Window.partitionBy(*by))))
+    return top.withColumn("share", F.try_divide(F.col("revenue"), money_sum("revenue", Window.partitionBy(*by))))
 
 
 def best_product(products: DataFrame, by: Sequence[str] = ("shop_id",), n_chars: int = 22) -> DataFrame:
@@ -99,7 +99,7 @@ def product_vs_all(products: DataFrame, by: Sequence[str] = ("shop_id",), only=N
     out = products.select(
         *by, "product", "revenue",
         F.rank().over(Window.partitionBy(*by).orderBy(F.col("revenue").desc())).cast("int").alias("rank"),
-        F.try_divide(F.col("revenue"), F.sum("revenue").over(w)).alias("share"),
-        F.try_divide(F.col("revenue"), F.avg("revenue").over(w)).alias("vs_mean"),
+        F.try_divide(F.col("revenue"), money_sum("revenue", w)).alias("share"),
+        F.try_divide(F.col("revenue"), money_sum("revenue", w) / F.count("revenue").over(w)).alias("vs_mean"),
     )
     return out.filter(F.col("product").isin(list(only))) if only is not None else out

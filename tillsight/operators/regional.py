@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.aggregates import money_sum
+from tillsight.functions.parsing import strip_ws
 from tillsight.operators.cleaning import join_keys
 from tillsight.operators.trends import last_delta, monthly_series
 
 
 def norm_place(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(strip_ws(c))
 
 
 def with_location(clean: DataFrame, shops: DataFrame) -> DataFrame:
@@ -61,4 +62,4 @@ def category_share_by_zone(located: DataFrame) -> DataFrame:
     cat = norm_place(F.col("category"))
     cells = located.select("zone", F.when(cat != "", cat).alias("category"), "revenue").groupBy(
         "zone", "category").agg(money_sum("revenue").alias("revenue"))
-    return cells.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("zone"))))
+    return cells.withColumn("share", F.try_divide(F.col("revenue"), money_sum("revenue", Window.partitionBy("zone"))))

@@ -105,7 +105,7 @@ def store_month_revenue(clean: DataFrame, by: Sequence[str] = ("shop_id",), stor
     """(by..., store, month, revenue, lines, share of the group's month total)."""
     cells = clean.groupBy(*by, store, "month").agg(money_sum(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy(*by, "month")
-    return cells.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(w)))
+    return cells.withColumn("share", F.try_divide(F.col("revenue"), money_sum("revenue", w)))
 
 
 def peak_month_flags(series: DataFrame, by: Sequence[str] = ("shop_id",)) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.aggregates import money_sum
 from tillsight.functions.parsing import MIXED_DATE_FORMATS, coerce_quantity, parse_first_format, parse_money, strip_ws
 from tillsight.functions.calendar import month_label
 from tillsight.operators import forecast as fc
@@ -757,8 +758,7 @@ def declining_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shops whose revenue fell in their last observed month, with zone and size."""
     clean = _clean(spark, data_dir)
     delta = tr.last_delta(tr.monthly_series(clean, SHOP), SHOP).filter(F.col("direction") == "down")
-    total = clean.groupBy("shop_id").agg(F.sum(F.col("revenue").cast("decimal(28,6)")).cast("double")
-                                         .alias("total_revenue"))
+    total = clean.groupBy("shop_id").agg(money_sum("revenue").alias("total_revenue"))
     shops = read_table(spark, data_dir, "shops").select(
         "shop_id", F.trim("shop_name").alias("shop_name"), F.lower(F.trim("zone")).alias("zone"))
     return delta.join(total, "shop_id").join(shops, "shop_id", "left").select(

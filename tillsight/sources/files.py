@@ -14,9 +14,10 @@ BOM = "﻿"
 
 
 def decimal_text(c: Column) -> Column:
-    """A number as plain decimal text without exponent or trailing zeros ('1234.5', '3')."""
-    s = c.try_cast("decimal(38,10)").cast("string")
-    return F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
+    """A number as plain decimal text without trailing zeros ('1234.5', '3'); one that 20 digits before
+    and 18 after the point cannot hold keeps its exponent, so that every number reads back as it was."""
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(plain.try_cast("double") == c.cast("double"), plain).otherwise(c.cast("string"))
 
 
 def as_text(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +49,7 @@ def export_csv(df: DataFrame, path: str, by: str = "shop_id", order: str = "orde
     sort_cols = [by, order if order != first else BOM + first]
     (text.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
      .write.partitionBy(by).option("header", True).option("escape", '"').option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .mode("errorifexists").csv(path))
 
 

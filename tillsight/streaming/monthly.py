@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.functions.aggregates import MONEY_SUM_TYPE
+from tillsight.functions.aggregates import money_sum
 from tillsight.functions.calendar import month_label
 from tillsight.streaming.staging import staged_lines, start_staging
 
@@ -14,7 +14,7 @@ from tillsight.streaming.staging import staged_lines, start_staging
 def by_month(staged: DataFrame) -> DataFrame:
     return staged.where("order_ts is not null and revenue is not null").groupBy(
         "shop_id", month_label(F.col("order_ts")).alias("month")).agg(
-        F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).cast("double").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
 def start_monthly_revenue(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
