@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.components import connected_components
 from tillsight.session import materialize, state_dir
 
-# Twelve characters from the start of a word, or from any Chinese, Japanese, Korean or Thai letter.
-ANCHORED = r"(?:(?<![^ \t])|(?=[฀-๿぀-ヿ㐀-鿿가-힯]))(?=(\S(?s:.{11})))"
+# Twelve characters from the start of a word, or from any Chinese, Japanese, Korean or Thai letter; then on to the next start.
+ANCHORED = r"(?=(\S(?s:.{11})))\S[^ \t฀-๿぀-ヿ㐀-鿿가-힯]*+[ \t]*+"
 
 WORDS = 8  # 64-bit words in the bitmap of a shingle set
 
