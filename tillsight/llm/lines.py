@@ -3,8 +3,10 @@
 All steps are DataFrame expressions. A line's signature is drawn from its character shingles: of
 those that start at a word (or at any letter of a script without blanks) the smallest hashes are
 kept, and every pair of them is a band. Lines that share a band are candidates; they are linked if
-the exact Jaccard similarity of all their character shingles is high enough. Of every connected
-component of lines one occurrence stays.
+the exact Jaccard similarity of all their character shingles is high enough. Short lines have too
+few shingles to draw from. A change inside one leaves less than 0.8 alike, so similar ones differ
+at their ends only, and every part that such a line may share is a band. Of every connected component
+of lines one occurrence stays.
 """
 
 from __future__ import annotations
@@ -37,6 +39,16 @@ def bands(line: Column, smallest: int = 4) -> Column:
     return F.transform(F.array(F.slice(F.sort_array(hashes), 1, smallest)), pairs)[0]
 
 
+def shared_parts(line: Column, similarity: float, width: int) -> Column:
+    """Keys of all parts of a short line that can be what a similar line shares with it."""
+    def parts(n: Column) -> Column:  # of the line's characters
+        spare = F.floor((n - width + 1) * (1 - similarity) + 1e-6).cast("int")
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(spare, F.lit(0))), lambda less: F.transform(
+            F.sequence(F.lit(0), less), lambda at: F.xxhash64(F.substring(line, at + 1, n - less)))))
+
+    return F.transform(F.array(F.length(line)), parts)[0]
+
+
 def shingles(line: Column, width: int) -> Column:
     """Hashes of all distinct character shingles; a shorter line is one shingle."""
     every = F.regexp_extract_all(F.rpad(line, F.greatest(F.length(line), F.lit(width)), F.lit(" ")),
@@ -124,8 +136,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
                         id_column: str = "doc_id", text_column: str = "text", count_column: str | None = None) -> DataFrame:
     """``docs`` without lines that repeat another line of any document, exactly or nearly.
 
-    Lines are what line breaks separate; those under ``min_chars`` characters (headings, list
-    items, closing brackets) are left alone. Of each group of similar lines the first occurrence in
+    Lines are what line breaks separate; those under ``min_chars`` characters without a letter
+    (closing brackets, rules, numbers) are left alone. Of each group of similar lines the first occurrence in
     one document stays, the same document for all lines that the same documents share. Texts without
     removed lines, nulls and empty texts stay as they are; a text may become empty, its row stays.
     Rows equal in id and text are one document and change alike. ``count_column`` adds the number of
@@ -134,9 +146,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
     spark = docs.sparkSession
     document = F.xxhash64(F.col(id_column), F.col(text_column))
     numbered = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line"))
-    lines = numbered.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
+    length = F.length("line")
+    lines = numbered.where((length >= min_chars) | F.col("line").rlike(r"\p{L}")).withColumn("line_id", F.xxhash64("line"))
     folder = state_dir(spark, "lines")
-    lines.select("line_id", "document", "place", bands(F.col("line")).alias("bands")).write.parquet(folder)
+    # Lines somewhat longer than short ones have both kinds of bands, as they can be similar to either.
+    parts = F.when(length * similarity < min_chars, shared_parts(F.col("line"), similarity, width))
+    keys = F.when(length < min_chars, parts).otherwise(F.concat(bands(F.col("line")), F.coalesce(parts, F.array())))
+    lines.select("line_id", "document", "place", keys.alias("bands")).write.parquet(folder)
     signed = spark.read.parquet(folder)
     groups = repeated_lines(signed, lines.select("line_id", "line"), similarity, width)
     # Document and place as one number, so that the first occurrence is a plain minimum.
