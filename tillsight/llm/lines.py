@@ -2,7 +2,8 @@
 
 All steps are DataFrame expressions. A line's signature is drawn from its character shingles: of
 those that start at a word (or at any letter of a script without blanks) the smallest hashes are
-kept, and every pair of them is a band. Lines that share a band are candidates; they are linked if
+kept, and every pair of them is a band. Lines with few word starts draw on all their shingles, and
+every three of the smallest hashes are a band. Lines that share a band are candidates; they are linked if
 the exact Jaccard similarity of all their character shingles is high enough. Short lines have too
 few shingles to draw from. A change inside one leaves less than 0.8 alike, so similar ones differ
 at their ends only, and every part that such a line may share is a band. Of every connected component
@@ -27,16 +28,30 @@ ANCHORED = r"(?=(\S(?s:.{11})))\S[^ \t฀-๿぀-ヿ㐀-鿿가-힯]*+[ \t]*+"
 WORDS = 8  # 64-bit words in the bitmap of a shingle set
 
 
+def combined(hashes: Column, smallest: int, size: int) -> Column:
+    """A key for each ``size`` of the ``smallest`` hashes; null where there are fewer."""
+    def keys(least: Column) -> Column:
+        return F.array(*[F.when(F.get(least, F.lit(some[-1])).isNotNull(), F.xxhash64(*[F.get(least, F.lit(i)) for i in some]))
+                         for some in combinations(range(smallest), size)])
+
+    # As the variable of a transform, the sorted hashes are computed once for all keys.
+    return F.transform(F.array(F.slice(F.sort_array(hashes), 1, smallest)), keys)[0]
+
+
 def bands(line: Column, smallest: int = 4) -> Column:
-    """A key for each pair of the line's ``smallest`` shingle hashes; null where it has fewer shingles."""
-    hashes = F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(ANCHORED), F.lit(1)), lambda s: F.xxhash64(s)))
+    """A key for each pair of the line's ``smallest`` hashes of shingles at word starts; null where it has fewer.
+
+    A line with few word starts for its length (minified code, an address, a script without blanks)
+    has further keys, drawn from all its shingles.
+    """
+    starts = F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(ANCHORED), F.lit(1)), lambda s: F.xxhash64(s)))
 
-    def pairs(least: Column) -> Column:
-        return F.array(*[F.when(F.get(least, F.lit(i)).isNotNull(), F.xxhash64(F.get(least, F.lit(i)), F.get(least, F.lit(j))))
-                         for i, j in combinations(range(smallest), 2)])
+    def keys(hashes: Column) -> Column:
+        few = 16 * F.size(hashes) < F.greatest(F.length(line), F.lit(16 * smallest))
+        return F.when(few, F.concat(combined(hashes, smallest, 2), combined(shingles(line, 8), 6, 3))).otherwise(
+            combined(hashes, smallest, 2))
 
-    # As the variable of a transform, the sorted hashes are computed once for all pairs.
-    return F.transform(F.array(F.slice(F.sort_array(hashes), 1, smallest)), pairs)[0]
+    return F.transform(F.array(starts), keys)[0]
 
 
 def shared_parts(line: Column, similarity: float, width: int) -> Column:
