@@ -23,9 +23,9 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# Digests (MD5, SHA-1, SHA-2), UUIDs and names of words joined by signs.
+# Digests (MD5, SHA-1, SHA-2), UUIDs and numbers. Names are told from random letters by their tokens.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[A-Za-z]*\d*([-_/+=]+([A-Za-z]+\d*|\d+))*[-_/+=]*|[\d+/_=-]+")
+                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[\d+/_=-]+")
 # The split pattern of the vocabulary's own training.
 TOKEN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
