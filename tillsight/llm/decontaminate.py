@@ -34,9 +34,9 @@ def words_of(text: str) -> list[bytes]:
 
 
 class PassageIndex:
-    """Suffix automaton of the items' word sequences."""
+    """Suffix automaton of the items' word sequences; items shorter than ``window`` words only if ``short_items``."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str, str]], window: int, short_items: bool = True):
         self.window = window
         self.ids: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -44,8 +44,9 @@ class PassageIndex:
         self.names: list[str] = []
         sequences: list[list[int]] = []
         for name, text in items:
-            words = [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)]
-            if words:
+            words = words_of(text)
+            if words and (short_items or len(words) >= window):
+                words = [self.ids.setdefault(w, len(self.ids)) for w in words]
                 state = 0
                 for w in words:
                     state = self._extend(state, w)
@@ -160,31 +161,33 @@ def item_blocks(items: DataFrame, id_column: str, text_column: str, block_chars:
         yield block
 
 
-def overlap_function(spark, block: list[tuple[str, str]], window: int) -> Callable:
+def overlap_function(spark, block: list[tuple[str, str]], window: int, short_items: bool) -> Callable:
     shared = spark.sparkContext.broadcast(block)
 
     def start():
-        index = PassageIndex(shared.value, window)
+        index = PassageIndex(shared.value, window, short_items)
         return lambda texts: [index.overlap(t) for t in texts]
 
     return text_function(start, OVERLAP)
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "item_id",
-                  text_column: str = "text", column: str = "overlap", block_chars: int = 8_000_000) -> DataFrame:
+                  text_column: str = "text", column: str = "overlap", block_chars: int = 8_000_000,
+                  short_items: bool = True) -> DataFrame:
     """``docs`` with a struct ``column``: n_words, n_hit, longest, spans (word positions), items (ids as strings).
 
     A null or empty text has no words; items without words, and an empty item table, never match;
-    repeated items are reported under each of their ids. Item tables beyond ``block_chars``
+    repeated items are reported under each of their ids. An item of fewer than ``window`` words
+    matches as a whole, or never without ``short_items``. Item tables beyond ``block_chars``
     characters are looked up block by block and the results united, with nothing left out.
     """
     spark = docs.sparkSession
     parts = []
     for n, block in enumerate(item_blocks(items, id_column, text_column, block_chars) or []):
         parts.append(f"{column}_{n}")
-        docs = docs.withColumn(parts[-1], overlap_function(spark, block, window)(text_column))
+        docs = docs.withColumn(parts[-1], overlap_function(spark, block, window, short_items)(text_column))
     if not parts:
-        docs = docs.withColumn(f"{column}_0", overlap_function(spark, [], window)(text_column))
+        docs = docs.withColumn(f"{column}_0", overlap_function(spark, [], window, short_items)(text_column))
         parts = [f"{column}_0"]
     if len(parts) == 1:
         return docs.withColumnRenamed(parts[0], column)
@@ -217,9 +220,10 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, max_words: int = 9, max_c
     """Training documents without benchmark passages, in the columns of ``docs``.
 
     Passages longer than ``max_words`` words are cut out of a text; a document of which they
-    cover more than ``max_coverage`` is dropped. Documents without such passages stay as they are.
+    cover more than ``max_coverage`` is dropped. Shorter items, such as a single name, are no reason
+    to change a text. Documents without such passages stay as they are.
     """
-    found = find_overlaps(docs, items, max_words + 1, column="_overlap", text_column=text_column)
+    found = find_overlaps(docs, items, max_words + 1, column="_overlap", text_column=text_column, short_items=False)
 
     @F.arrow_udf(returnType="string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
