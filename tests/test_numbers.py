@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tillsight.functions.aggregates import money_sum
+from tillsight.operators.approx import frequent_items
 from tillsight.operators.insights import business_snapshot, snapshot_json
 from tillsight.operators.rankings import product_vs_all, top_product_share
 from tillsight.operators.trends import store_month_revenue
@@ -48,3 +49,9 @@ def test_snapshot_of_a_shop_without_product_names(spark):
                          5.0D revenue, '2024-01' month, 'Friday' weekday""")
     text = business_snapshot(lines).select(snapshot_json(F.col("snap"))).first()[0]
     assert '"total_products":0' in text and '"top_5_products":{}' in text and '"categories":{}' in text
+
+
+def test_top_items_are_complete_when_all_are_equally_frequent(spark):
+    table = spark.createDataFrame([(f"p{i % 300:03}",) for i in range(900)] + [("p007",), (None,)], "product string")
+    got = [tuple(r) for r in frequent_items(table, "product", 20).collect()]
+    assert got == [(1, "p007", 4)] + [(i + 2, f"p{i + (i > 6):03}", 3) for i in range(19)]

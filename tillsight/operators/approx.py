@@ -1,23 +1,16 @@
 """Approximate statistics with bounded memory per group, for very large shops.
 
 Quantiles use Spark's mergeable quantile sketch (``percentile_approx``, rank error at most
-1/accuracy of the group size); distinct counts use HyperLogLog++; frequent items use
-Misra-Gries summaries built per partition and merged with one aggregation.
+1/accuracy of the group size); distinct counts use HyperLogLog++; frequent items are counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
 QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01
 
@@ -42,43 +35,12 @@ def approx_monthly_median(clean: DataFrame, by: Sequence[str], value: str = "rev
         F.percentile_approx(value, 0.5, accuracy).alias("median_order"), F.count(F.lit(1)).alias("lines"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches: at most ``capacity`` counters.
-
-    Each batch is counted exactly (vectorised), merged into the running counters, and the
-    counters are reduced by the (capacity+1)-th largest count, which keeps every count an
-    underestimate by at most (items seen)/(capacity+1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["item"].dropna().value_counts()
-            merged = counters.add(counts, fill_value=0).astype("int64")
-            if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counters = merged
-        yield pd.DataFrame({"item": counters.index.astype(str), "n": counters.values.astype("int64")})
-    return summarise
-
-
-def frequent_items(df: DataFrame, item: str, k: int = 20, capacity: int | None = None) -> DataFrame:
-    """(rank, item, est) for the k items with the highest estimated counts.
+def frequent_items(df: DataFrame, item: str, k: int = 20) -> DataFrame:
+    """(rank, item, n) for the k items on the most rows, ties to the smaller name; nulls do not count.
 
-    Every item whose true count exceeds N/k is present; ``est`` never exceeds the true
-    count and falls short by at most N/(capacity+1) <= N/k. Per-partition summaries hold
-    at most ``capacity`` counters; merging sums them and subtracts the (capacity+1)-th
-    largest total, as mergeable summaries allow.
+    The counts are exact. Spark adds them up before the shuffle and spills them, so memory stays bounded.
     """
-    capacity = capacity or max(k, 10 * k)
-    parts = df.select(F.col(item).alias("item")).mapInPandas(_misra_gries(capacity), "item string, n long")
-    summed = parts.groupBy("item").agg(F.sum("n").alias("n"))
-    # The (capacity+1)-th largest merged count: an ordered limit keeps capacity+1 rows per
-    # partition before merging, so no task sees more than that many counters.
-    top_counts = summed.orderBy(F.col("n").desc()).limit(capacity + 1)
-    cut = top_counts.agg(F.when(F.count(F.lit(1)) > capacity, F.min("n")).otherwise(F.lit(0)).alias("_cut"))
-    reduced = summed.withColumn("_k", F.lit(0)).join(cut.withColumn("_k", F.lit(0)), "_k").select(
-        "item", (F.col("n") - F.col("_cut")).alias("est")).filter(F.col("est") > 0)
-    top = reduced.orderBy(F.col("est").desc(), F.col("item").asc()).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("est").desc(), F.col("item").asc()))
-                          .cast("int")).select("rank", "item", "est")
+    counts = df.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("item")).agg(F.count(F.lit(1)).alias("n"))
+    order = F.col("n").desc(), F.col("item").asc()
+    return counts.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "item", "n")

@@ -823,10 +823,10 @@ def approx_monthly_median_order(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_top_products_all_shops(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Products on the most clean lines across all shops, from merged Misra-Gries summaries."""
+    """Products on the most clean lines across all shops."""
     from tillsight.operators.approx import frequent_items
     return frequent_items(_clean(spark, data_dir), "product", k).select(
-        "rank", F.col("item").alias("product"), F.col("est").alias("est_lines"))
+        "rank", F.col("item").alias("product"), F.col("n").alias("est_lines"))
 
 
 # ---------------------------------------------------------------- export
