@@ -1,21 +1,26 @@
 """Score document quality by co-training: two classifiers with separate views teach each other.
 
 One classifier sees only the text's content (hashed character sequences), the other only page
-metadata (its categories, length and layout). Starting from the labelled documents, each round both
-label the unlabelled ones they are surest of and pass them to the other. The two scores, each
-calibrated on labelled documents it was not fitted on, are then combined for every document.
+metadata (its categories, length and layout). Starting from labelled documents, each round both
+score all unlabelled ones, label those they are surest of and pass them to the other. A classifier is
+a least-squares fit, for which Spark adds up products of features, so any number of documents can
+take part. The two scores, each calibrated on labelled documents it was not fitted on, are then
+combined for every document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.lines import broadcast_if_small
 from tillsight.llm.texts import text_function
+from tillsight.session import materialize
 from tillsight.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,64 +81,124 @@ def calibrate(value: np.ndarray, y: np.ndarray) -> np.ndarray:
     return fit_logistic(value[:, None], y, ridge=1e-3, steps=200)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 4, share: float = 0.05) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(weights, calibration) of each view; ``labels`` are 0, 1 or -1 where unknown.
+def matrix(vectors: pa.Array | list[bytearray]) -> np.ndarray:
+    """Stored feature vectors as rows, with a last column of ones for the offset."""
+    rows = vectors.to_pylist() if isinstance(vectors, pa.Array) else vectors
+    x = np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1)
+    return np.column_stack((x, np.ones(len(x), np.float16))).astype(np.float32)
 
-    Every fourth row of either label is kept for calibration. Each round, both views label the ``share``
-    of the unknown rows that they are surest of, in the proportions of the labels, for the other.
+
+def products(x: np.ndarray, bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """For either label the sum of its rows' products; the last cell is their number."""
+    return np.stack([x[rows].T @ x[rows] for rows in (bad, good)])
+
+
+def fit_products(known: np.ndarray, passed: np.ndarray | None = None, trust: float = 0.1, ridge: float = 1e-3) -> np.ndarray:
+    """Weights and offset of a least-squares fit in which both labels weigh alike.
+
+    Rows that the other view has ``passed`` weigh ``trust`` in all, however many they are.
+    """
+    means = []
+    for label in (0, 1):
+        mean = known[label].astype(np.float64) / known[label][-1, -1]
+        if passed is not None and passed[label][-1, -1] > 0:
+            mean = (1 - trust) * mean + trust * passed[label].astype(np.float64) / passed[label][-1, -1]
+        means.append(mean)
+    penalty = np.full(len(means[0]), ridge)
+    penalty[-1] = 1e-9
+    return np.linalg.solve((means[0] + means[1]) / 2 + np.diag(penalty), (means[1][:, -1] - means[0][:, -1]) / 2)
+
+
+def confident_products(unlabelled: DataFrame, fitted: list[np.ndarray], low: float, high: float) -> list[np.ndarray] | None:
+    """What each view learns from the other: products of the rows that the other is surest of.
+
+    These are the shares ``low`` and ``high`` of all rows with the lowest and highest values. None without rows.
     """
-    known = np.flatnonzero(labels >= 0)
-    checked = np.concatenate([known[labels[known] == y][::4] for y in (0, 1)])
-    taught = np.setdiff1d(known, checked)
-    positive = float((labels[taught] == 1).mean()) if len(taught) else 0.5
-    given = [labels.copy(), labels.copy()]
-    for g in given:
-        g[checked] = -1
-    open_rows = np.flatnonzero(labels < 0)
-    fitted = [fit_logistic(v[taught], labels[taught]) for v in views]
-    for _ in range(rounds):
-        for view in (0, 1):
-            free = open_rows[given[1 - view][open_rows] < 0]
-            order = free[np.argsort(values(views[view][free], fitted[view]))]
-            n = int(share * len(open_rows))
-            low, high = int(n * (1 - positive)), int(n * positive)
-            if low + high == 0 or low + high > len(order):
-                continue
-            given[1 - view][order[:low]] = 0
-            given[1 - view][order[len(order) - high:]] = 1
-        fitted = [fit_logistic(v[g >= 0], g[g >= 0]) for v, g in zip(views, given)]
-    return [(w, calibrate(values(v[checked], w), labels[checked])) for v, w in zip(views, fitted)]
+    @F.arrow_udf(returnType="struct<v0:double,v1:double>")
+    def both(content: pa.Array, metadata: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(matrix(x) @ w) for x, w in zip((content, metadata), fitted)], ["v0", "v1"])
+
+    valued = unlabelled.select(both.asNondeterministic()("_content", "_metadata").alias("v")).select("v.*")
+    edges = valued.agg(*[F.percentile_approx(v, [low, 1 - high], 10000) for v in ("v0", "v1")]).first()
+    if edges[0] is None:
+        return None
+    halves = [np.triu_indices(len(w)) for w in fitted]  # products are symmetric
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((2, len(w), len(w)), np.float32) for w in fitted]
+        for batch in batches:
+            views = [matrix(x) for x in batch.columns]
+            for view, (bottom, top) in enumerate(edges):
+                value = views[view] @ fitted[view]
+                sums[1 - view] += products(views[1 - view], (value <= bottom) & (value < top), (value >= top) & (value > bottom))
+        yield pa.record_batch([pa.array([b"".join(x[:, i, j].tobytes() for x, (i, j) in zip(sums, halves))], pa.binary())], ["sums"])
+
+    # One task a core, as each passes on some megabytes of sums.
+    tasks = unlabelled.select("_content", "_metadata").coalesce(unlabelled.sparkSession.sparkContext.defaultParallelism)
+    total = tasks.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32)).treeReduce(np.add, depth=4)
+    out = []
+    for w, (i, j), half in zip(fitted, halves, np.split(total, [2 * len(halves[0][0])])):
+        whole = np.zeros((2, len(w), len(w)), np.float32)
+        whole[:, i, j] = whole[:, j, i] = half.reshape(2, -1)
+        out.append(whole)
+    return out
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, unlabelled: DataFrame, rounds: int = 4,
+             share: float = 0.05) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(weights, calibration) of each view; ``views`` are the labelled rows.
+
+    Every fourth row of either label is kept for calibration. Each round, both views label the rows
+    of ``unlabelled`` that they are surest of for the other, in the proportions of the labels: first
+    the ``share`` of all, then as much more every round.
+    """
+    checked = np.zeros(len(labels), bool)
+    for y in (0, 1):
+        checked[np.flatnonzero(labels == y)[::4]] = True
+    known = [products(v, ~checked & (labels == 0), ~checked & (labels == 1)) for v in views]
+    positive = float((labels[~checked] == 1).mean())
+    fitted = [fit_products(k) for k in known]
+    for n in range(1, rounds + 1):
+        passed = confident_products(unlabelled, fitted, n * share * (1 - positive), n * share * positive)
+        if passed is None:
+            break
+        fitted = [fit_products(k, p) for k, p in zip(known, passed)]
+    return [(w, calibrate(v[checked] @ w, labels[checked])) for v, w in zip(views, fitted)]
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], sample: int = 1500, id_column: str = "doc_id",
                   text_column: str = "text", label_column: str = "quality") -> DataFrame:
     """``docs`` with text_score, metadata_score and quality_score (0 to 1, from 0.5 on rather good).
 
-    Fits on at most ``sample`` documents of either label and ``sample`` unlabelled ones, chosen by a
-    hash of the id. A null text is an empty one, null metadata a category of its own. Without both
+    Fits on at most ``sample`` documents of either label, chosen by a hash of the id, and on all
+    unlabelled ones. A null text is an empty one, null metadata a category of its own. Without both
     labels every score is 0.5.
     """
     spark = docs.sparkSession
     meta = F.struct(F.array(*[F.col(c).cast("string") for c in metadata]).alias("categories"),
                     measures(F.col(text_column)).alias("measures"))
-    known = labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("_id")).agg(
-        F.max(label_column).alias("_label"))
-    rare_first = [known.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id").limit(sample) for y in (0, 1)]
-    ids = docs.select(F.col(id_column).alias("_id")).join(labels.select(F.col(id_column).alias("_id")), "_id", "left_anti")
-    unknown = ids.orderBy(F.xxhash64("_id"), "_id").limit(sample).select("_id", F.lit(-1).alias("_label"))
-    chosen = rare_first[0].union(rare_first[1]).union(unknown)
-    # At most three times the sample's rows, as short vectors.
+    known = materialize(labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("_id")).agg(
+        F.max(label_column).alias("_label")))
+    chosen = [known.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id").limit(sample) for y in (0, 1)]
     content = text_function(lambda: lambda texts: [content_features(t).astype(np.float16).tobytes() for t in texts], "x binary")
-    rows = (docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"), meta.alias("_meta"))
-            .join(F.broadcast(chosen), "_id").select("_id", "_label", content("_text").alias("_x"), "_meta")
-            .limit(4 * sample).collect())
-    rows.sort(key=lambda r: (r["_id"], r["_label"], bytes(r["_x"])))
+
+    @F.arrow_udf(returnType="binary")
+    def metadata_vectors(rows: pa.Array) -> pa.Array:
+        return pa.array([metadata_features((r["categories"], r["measures"])).astype(np.float16).tobytes()
+                         for r in rows.to_pylist()], pa.binary())
+
+    def vectors(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select("_id", *more, content("_text").alias("_content"), metadata_vectors("_meta").alias("_metadata"))
+
+    pages = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"), meta.alias("_meta"))
+    # At most twice the sample's rows, as short vectors; more only where ids repeat.
+    rows = vectors(pages.join(F.broadcast(chosen[0].union(chosen[1])), "_id"), "_label").limit(4 * sample).collect()
+    rows.sort(key=lambda r: (r["_id"], r["_label"], bytes(r["_content"])))
     target = np.array([r["_label"] for r in rows])
     fitted = None
     if (target == 0).sum() > 4 and (target == 1).sum() > 4:
-        views = [np.array([np.frombuffer(r["_x"], np.float16) for r in rows], np.float32),
-                 np.array([metadata_features(r["_meta"]) for r in rows])]
-        fitted = co_train(views, target)
+        unlabelled = materialize(vectors(pages).join(broadcast_if_small(known.select("_id")), "_id", "left_anti"))
+        fitted = co_train([matrix([r[c] for r in rows]) for c in ("_content", "_metadata")], target, unlabelled)
     shared = spark.sparkContext.broadcast(fitted)
 
     def start_content():
