@@ -5,12 +5,14 @@ Vocabulary files are found in the folder that the environment variable TOKENIZER
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.archives import normalise_archives, read_records, write_archives
+from tillsight.llm.codebooks import compress_vectors
 from tillsight.llm.decontaminate import find_overlaps
 from tillsight.llm.lines import drop_repeated_lines
 from tillsight.llm.neighbours import nearest_neighbours
@@ -117,3 +119,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, labels, metadata=["lang", "source"]).select(
         "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), "text_score", "metadata_score",
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, its error and that of all embeddings with its label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    byte = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(byte, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
