@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.archives import normalise_archives, read_records, write_archives
 from tillsight.llm.codebooks import compress_vectors
 from tillsight.llm.decontaminate import find_overlaps
+from tillsight.llm.languages import fit_languages, predict_language
 from tillsight.llm.lines import drop_repeated_lines
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
@@ -129,3 +130,12 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     byte = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.array_join(byte, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of those whose language is known."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    profiles = fit_languages(docs.where(~kept_out))
+    return predict_language(docs.select("doc_id", "text"), profiles).select(
+        "doc_id", kept_out.alias("held_out"), F.col("language.language").alias("lang_pred"), "language.score")
