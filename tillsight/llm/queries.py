@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillsight.llm.codebooks import compress_vectors
 from tillsight.llm.decontaminate import find_overlaps
 from tillsight.llm.languages import fit_languages, predict_language
 from tillsight.llm.lines import drop_repeated_lines
+from tillsight.llm.manifest import build_proofs, row_hash
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.secrets import find_secrets
@@ -23,7 +25,7 @@ from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.tokens import count_tokens
 from tillsight.llm.quality import score_quality
 from tillsight.llm.toxicity import fit_toxicity, score_toxicity
-from tillsight.session import state_dir
+from tillsight.session import materialize, state_dir
 from tillsight.sources.tables import read_table
 
 
@@ -139,3 +141,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = fit_languages(docs.where(~kept_out))
     return predict_language(docs.select("doc_id", "text"), profiles).select(
         "doc_id", kept_out.alias("held_out"), F.col("language.language").alias("lang_pred"), "language.score")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a hash tree, its proof, and whether the proof exposes a changed text.
+
+    One document in five is checked with its text in lower case, as if it had been changed on the way.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = materialize(docs.select(
+        "doc_id", "source", row_hash([*fields, F.col("text")]).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0,
+               row_hash([*fields, changed])).alias("received")))
+    proofs, root = build_proofs(leaves, group="source", order="doc_id")
+    return proofs.select("doc_id", "leaf", "subroot", F.lit(root).alias("root"), F.sha2("siblings", 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.lit(root)).alias("verified"))
