@@ -40,8 +40,12 @@ def state_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and continue from the written copy.
 
-    Spark knows the copy's size, so joins with it are broadcast when it is small.
+    Spark knows the copy's size, so joins with it are broadcast when it is small. The copy is
+    deleted when the application ends.
     """
-    path = state_dir(df.sparkSession, "table")
+    spark = df.sparkSession
+    path = state_dir(spark, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
