@@ -25,17 +25,19 @@ ship_with_tasks(__name__)
 
 TOP = -1  # the number of the tree over the groups' roots
 
-# {runs}: first parents with their leaves; {nodes}: all higher nodes. A row's place is its index among its siblings.
+# {runs}: first parents, each with its leaves' hashes so far; {nodes}: all higher nodes, each with its children's
+# hashes. A row's place is its index among its siblings. What climbs is binary, half as long as digits.
 CLIMB = """
-with recursive climb(leaves, subroot, parent, place, siblings, hashes) as (
-  select leaves, subroot, parent, place, '', hashes from {runs}
+with recursive climb(run, parent, place, siblings, hashes) as (
+  select node, parent, place, cast('' as binary), hashes from {runs}
   union all
-  select c.leaves, c.subroot, n.parent, n.place,
-    concat(c.siblings, array_join(filter(n.children, (child, i) -> i != c.place), '')),
-    transform(c.hashes, h -> sha2(array_join(transform(n.children, (child, i) -> if(i = c.place, h, child)), ''), 256))
+  select c.run, n.parent, n.place,
+    concat(c.siblings, unhex(array_join(filter(n.children, (child, i) -> i != c.place), ''))),
+    transform(c.hashes, h -> unhex(sha2(array_join(
+      transform(n.children, (child, i) -> if(i = c.place, lower(hex(h)), child)), ''), 256)))
   from climb c join {nodes} n on c.parent = n.node
 )
-select leaves, subroot, siblings, hashes from climb where parent is null
+select run, lower(hex(siblings)) as above, hashes from climb where parent is null
 """
 
 
@@ -148,11 +150,13 @@ def build_proofs(rows: DataFrame, group: str, order: str, width: int = 16) -> tu
         run = F.transform("leaves", lambda other, j: F.when(i == j, own).otherwise(other["leaf"]))
         return F.when(F.col("only"), own).otherwise(F.sha2(F.array_join(run, ""), 256))
 
-    started = runs.join(subroots.select("tree", F.col("hash").alias("subroot")), "tree").select(
-        "leaves", "subroot", "parent", "place", F.transform("leaves", fold).alias("hashes"))
+    started = runs.select("node", "parent", "place", F.transform("leaves", lambda row, i: F.unhex(fold(row, i))).alias("hashes"))
     with unlimited_recursion(spark):
-        climbed = materialize(spark.sql(CLIMB, runs=materialize(started), nodes=materialize(nodes)))
+        climbed = materialize(spark.sql(CLIMB, runs=started, nodes=materialize(nodes)))
     others = F.filter("leaves", lambda other, j: j != F.col("i"))
-    proof = F.concat(F.array_join(F.transform(others, lambda other: other["leaf"]), ""), "siblings")
-    return climbed.select("*", F.posexplode("leaves").alias("i", "row")).select(
-        "row.*", "subroot", proof.alias("siblings"), F.get("hashes", F.col("i")).alias("folded_root")), root
+    proof = F.concat(F.array_join(F.transform(others, lambda other: other["leaf"]), ""), "above")
+    proved = runs.select("node", "tree", "leaves").join(subroots.select("tree", F.col("hash").alias("subroot")), "tree")
+    return proved.join(climbed, F.col("node") == F.col("run")).select(
+        "subroot", "leaves", "above", "hashes", F.posexplode("leaves").alias("i", "row")).select(
+        "row.*", "subroot", proof.alias("siblings"),
+        F.lower(F.hex(F.get("hashes", F.col("i")))).alias("folded_root")), root
