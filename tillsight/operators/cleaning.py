@@ -4,9 +4,7 @@ Order matters and follows the dashboard: drop undated lines, fill missing revenu
 group's exact median, drop lines above Q3 + k·IQR of the filled revenue (no lower fence,
 so refunds stay), coerce quantity, collapse duplicate lines, add calendar columns.
 
-Exact quantiles are computed from a (group, value) -> count frequency table. It is built
-with a partial aggregation, so a hot group costs one map entry per distinct amount rather
-than one buffer entry per line, and the later quantile steps run on that small table.
+Medians and quartiles are exact and found by rank (see ``quantiles``), so a group may hold any share of all lines.
 """
 
 from __future__ import annotations
@@ -17,66 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import add_calendar
+from tillsight.operators.joins import join_keys
+from tillsight.operators.quantiles import filled_quartiles
 
 CLEAN_COLUMNS = [
     "shop_id", "bill_no", "order_ts", "product", "category", "quantity", "unit_price", "revenue", "store",
 ]
 
 
-def join_keys(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``by`` with null keys matching each other; right-side key copies are dropped."""
-    by = list(by)
-    if not by:
-        # One group: join on a constant key (an equi-join against a one-row table).
-        one = F.lit(0).alias("_k_all")
-        return left.select("*", one).join(right.select("*", one), "_k_all", how).drop("_k_all")
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in by], *[c for c in right.columns if c not in by])
-    cond = None
-    for k in by:
-        c = left[k].eqNullSafe(r[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_k_{k}" for k in by])
-
-
-def revenue_frequencies(dated: DataFrame, by: Sequence[str], revenue: str = "revenue") -> DataFrame:
-    """(by..., value, _n): how many lines of each group carry each revenue value (null included)."""
-    return dated.groupBy(*by, F.col(revenue).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def median_fill_stats(freq: DataFrame, by: Sequence[str]) -> DataFrame:
-    """(by..., dated_lines, median, filled) from a frequency table.
+def revenue_stats(dated: DataFrame, by: Sequence[str], revenue: str = "revenue", k: float = 5.0) -> DataFrame:
+    """(by..., dated_lines, median, filled, q1, q3, fence) for each group with dated lines.
 
-    ``median`` is the exact median of the non-null values (mean of the two middle values),
-    null when there are none; ``filled`` counts lines with a null value.
+    The fence is Q3 + ``k`` times the distance of the quartiles, which are taken after missing amounts are filled.
     """
-    return freq.groupBy(*by).agg(
-        F.sum("_n").alias("dated_lines"),
-        F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias("median"),
-        F.sum(F.when(F.col("_v").isNull(), F.col("_n")).otherwise(0)).alias("filled"),
-    )
-
-
-def fence_stats(freq: DataFrame, fill: DataFrame, by: Sequence[str], k: float = 5.0) -> DataFrame:
-    """(by..., q1, q3, fence, removed) on filled values; quartiles linearly interpolated."""
-    filled = join_keys(freq, fill.select(*by, "median"), by, "left").select(
-        *by, F.coalesce(F.col("_v"), F.col("median")).alias("_v"), "_n"
-    )
-    q = filled.groupBy(*by).agg(F.percentile(F.col("_v"), [0.25, 0.75], F.col("_n")).alias("_q"))
-    q = q.select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")).withColumn(
-        "fence", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
-    )
-    removed = join_keys(filled, q.select(*by, "fence"), by, "left").groupBy(*by).agg(
-        F.sum(F.when(F.col("_v") > F.col("fence"), F.col("_n")).otherwise(0)).alias("removed")
-    )
-    return join_keys(q, removed, by, "left")
-
-
-def revenue_stats(dated: DataFrame, by: Sequence[str], revenue: str = "revenue", k: float = 5.0) -> DataFrame:
-    """(by..., dated_lines, median, filled, q1, q3, fence) for each group with dated lines."""
-    freq = revenue_frequencies(dated, by, revenue)
-    fill = median_fill_stats(freq, by)
-    q = fence_stats(freq, fill, by, k).drop("removed")
-    return join_keys(fill, q, by, "left")
+    fence = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
+    return filled_quartiles(dated, by, revenue).select(
+        *by, F.col("lines").alias("dated_lines"), "median", F.col("missing").alias("filled"), "q1", "q3", fence.alias("fence"))
 
 
 def fill_and_fence(dated: DataFrame, stats: DataFrame, by: Sequence[str], revenue: str = "revenue") -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import month_label, weekday_name
 from tillsight.functions.parsing import coerce_quantity, parse_money, parse_with_format, strip_ws
-from tillsight.operators.cleaning import join_keys, revenue_stats
+from tillsight.operators.cleaning import revenue_stats
+from tillsight.operators.joins import join_keys
 from tillsight.operators.roles import ROLES
 from tillsight.operators.staging import choose_date_format
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import shift_month
 from tillsight.functions.labels import round_half_even
-from tillsight.operators.cleaning import join_keys
+from tillsight.operators.joins import join_keys
 
 SEASON = 12
 BAND = 1.5

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.aggregates import money_sum
 from tillsight.functions.labels import count_label, currency_label, delta_label
-from tillsight.operators.cleaning import join_keys
+from tillsight.operators.joins import join_keys
 from tillsight.operators.rankings import best_product, product_revenue
 from tillsight.operators.trends import last_delta, monthly_avg_order, monthly_series
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import join_keys
+from tillsight.operators.joins import join_keys
 from tillsight.session import materialize
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.aggregates import money_sum
 from tillsight.functions.parsing import strip_ws
-from tillsight.operators.cleaning import join_keys
+from tillsight.operators.joins import join_keys
 from tillsight.operators.trends import last_delta, monthly_series
 
 

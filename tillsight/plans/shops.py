@@ -16,10 +16,8 @@ from tillsight.functions.calendar import month_label
 from tillsight.operators import forecast as fc
 from tillsight.operators import rankings as rk
 from tillsight.operators import trends as tr
-from tillsight.operators.cleaning import (
-    CLEAN_COLUMNS, fence_stats, median_fill_stats, revenue_frequencies, clean_staged_lines, fill_and_fence,
-    revenue_stats,
-)
+from tillsight.operators.cleaning import CLEAN_COLUMNS, clean_staged_lines, fill_and_fence, revenue_stats
+from tillsight.operators.joins import join_keys
 from tillsight.operators.insights import business_snapshot, chat_contexts as build_chat_contexts, snapshot_json
 from tillsight.operators.insights import insight_requests as build_requests, parse_replies
 from tillsight.operators.kpis import kpi_cards
@@ -549,16 +547,16 @@ def _dated_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop: dated lines, the exact median used to fill missing revenue, lines filled."""
-    freq = revenue_frequencies(_dated_current(spark, data_dir), SHOP)
-    return median_fill_stats(freq, SHOP).select("shop_id", "dated_lines", "median", "filled")
+    return revenue_stats(_dated_current(spark, data_dir), SHOP).select("shop_id", "dated_lines", "median", "filled")
 
 
 def revenue_outlier_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop: quartiles of filled revenue, the fence Q3 + 5·IQR and how many lines it removes."""
-    freq = revenue_frequencies(_dated_current(spark, data_dir), SHOP)
-    fill = median_fill_stats(freq, SHOP)
-    return fence_stats(freq, fill, SHOP).filter(F.col("q1").isNotNull()).select(
-        "shop_id", "q1", "q3", "fence", "removed")
+    dated = _dated_current(spark, data_dir)
+    stats = revenue_stats(dated, SHOP).where(F.col("q1").isNotNull())
+    kept = fill_and_fence(dated, stats, SHOP).groupBy("shop_id").agg(F.count(F.lit(1)).alias("kept"))
+    return join_keys(stats, kept, SHOP, "left").select(
+        "shop_id", "q1", "q3", "fence", (F.col("dated_lines") - F.coalesce("kept", F.lit(0))).alias("removed"))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -800,7 +798,7 @@ def approx_revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop: sketch quartiles of filled revenue and the fence they give, with bounded memory."""
     from tillsight.operators.approx import approx_quantiles
     dated = _dated_current(spark, data_dir)
-    fill = median_fill_stats(revenue_frequencies(dated, SHOP), SHOP).select("shop_id", "median")
+    fill = revenue_stats(dated, SHOP).select("shop_id", "median")
     filled = dated.join(fill, "shop_id", "left").select(
         "shop_id", F.coalesce(F.col("revenue"), F.col("median")).alias("revenue"))
     q = approx_quantiles(filled, SHOP, "revenue", [0.25, 0.5, 0.75]).select(
