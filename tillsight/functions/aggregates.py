@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # Money is summed as a decimal so the result does not depend on partitioning or row order.
@@ -19,6 +19,12 @@ def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
     return F.when(too_large == 0, total.cast("double")).otherwise(plain)
 
 
+def line_count(rows: DataFrame, where: Column | None = None) -> Column:
+    """How many sale lines ``rows`` stand for: each counts as one unless the column ``lines`` says how many it adds up."""
+    lines = F.col("lines") if "lines" in rows.columns else F.lit(1).cast("long")
+    return F.coalesce(F.sum(lines if where is None else F.when(where, lines)), F.lit(0).cast("long"))
+
+
 def money_avg(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.try_divide(money_sum(c), F.count(c))

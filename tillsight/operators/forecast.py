@@ -7,8 +7,8 @@ With the n observed months of a series numbered x = 0..n-1 and L = min(12, n)::
     lower/upper = forecast ∓ 1.5 · stddev_pop(e)     over all n residuals
     month[h]    = last observed month + (h + 1) calendar months
 
-Fits are SQL aggregates (``regr_slope`` / ``regr_intercept``) per series key; the series
-has one row per observed month, so windows here touch a few dozen rows per key.
+Fits are SQL aggregates (``regr_slope`` / ``regr_intercept``) over windows; the series
+has one row per observed month, so they touch a few dozen rows per key.
 """
 
 from __future__ import annotations
@@ -44,53 +44,49 @@ def linear_trend(series: DataFrame, by: Sequence[str] = ("shop_id",), min_months
     ).filter(F.col("n") >= min_months)
 
 
+def fitted_months(series: DataFrame, by: Sequence[str], min_months: int = 3) -> DataFrame:
+    """The months of every fitted series with its line (n, slope, intercept), ``residual``, ``spread`` and ``slot``.
+
+    ``slot`` numbers the last twelve months (all, if fewer), which repeat as the season. Everything is a window
+    over the same groups, so the series is shuffled once.
+    """
+    group = Window.partitionBy(*by)
+    lines = number_months(series, by).withColumns({
+        "slope": F.regr_slope("revenue", "x").over(group), "intercept": F.regr_intercept("revenue", "x").over(group)})
+    start = F.col("n") - F.least(F.lit(SEASON), F.col("n"))
+    return lines.where(F.col("n") >= min_months).withColumn("fitted", F.col("intercept") + F.col("slope") * F.col("x")).withColumn(
+        "residual", F.col("revenue") - F.col("fitted")).withColumns({
+            "spread": F.stddev_pop("residual").over(group),
+            "slot": F.when(F.col("x") >= start, F.col("x") - start).cast("int")})
+
+
 def seasonal_residuals(series: DataFrame, by: Sequence[str] = ("shop_id",)) -> DataFrame:
     """(by..., month, x, revenue, fitted, residual, slot, spread) for fitted series."""
-    fit = linear_trend(series, by)
-    numbered = join_keys(number_months(series, by).drop("n"), fit, by)
-    fitted = F.col("intercept") + F.col("slope") * F.col("x")
-    L = F.least(F.lit(SEASON), F.col("n"))
-    start = F.col("n") - L
-    out = numbered.select(
-        *by, "month", "x", "revenue", fitted.alias("fitted"),
-        (F.col("revenue") - fitted).alias("residual"),
-        F.when(F.col("x") >= start, F.col("x") - start).cast("int").alias("slot"),
-    )
-    return out.withColumn("spread", F.stddev_pop("residual").over(Window.partitionBy(*by)))
+    return fitted_months(series, by).select(*by, "month", "x", "revenue", "fitted", "residual", "slot", "spread")
 
 
 def revenue_forecast(series: DataFrame, by: Sequence[str] = ("shop_id",), periods: int = 3) -> DataFrame:
     """(by..., month, forecast, lower, upper), rounded half-even to 2 decimals."""
     if not 1 <= periods <= 6:
         raise ValueError("periods must be between 1 and 6")
-    res = seasonal_residuals(series, by)
-    head = res.groupBy(*by).agg(
-        F.max("month").alias("_last"), F.max("x").alias("_xmax"), F.first("spread").alias("spread"),
-    ).select(*by, "_last", (F.col("_xmax") + 1).alias("n"), "spread")
-    fit = linear_trend(series, by).select(*by, "slope", "intercept")
-    steps = join_keys(head, fit, by).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("h")
-    ).withColumn("slot", (F.col("h") % F.least(F.lit(SEASON), F.col("n"))).cast("int"))
-    season = res.filter(F.col("slot").isNotNull()).select(*by, "slot", F.col("residual").alias("_e"))
-    fc = join_keys(steps, season, [*by, "slot"]).select(
-        *by,
-        shift_month(F.col("_last"), F.col("h") + 1).alias("month"),
-        (F.col("intercept") + F.col("slope") * (F.col("n") + F.col("h")) + F.col("_e")).alias("_f"),
-        "spread",
-    )
-    return fc.select(
-        *by, "month",
-        round_half_even(F.col("_f"), 2).alias("forecast"),
-        round_half_even(F.col("_f") - BAND * F.col("spread"), 2).alias("lower"),
-        round_half_even(F.col("_f") + BAND * F.col("spread"), 2).alias("upper"),
+    months = fitted_months(series, by).withColumn("last", F.max("month").over(Window.partitionBy(*by)))
+    # The month in slot s lends its residual to the steps s, s + L, s + 2L ... ahead, L being the season's length.
+    steps = F.sequence(F.col("slot"), F.lit(periods - 1), F.least(F.lit(SEASON), F.col("n")))
+    ahead = months.where(F.col("slot") < periods).select("*", F.explode(steps).alias("h"))
+    value = F.col("intercept") + F.col("slope") * (F.col("n") + F.col("h")) + F.col("residual")
+    return ahead.select(
+        *by, shift_month(F.col("last"), F.col("h") + 1).alias("month"),
+        round_half_even(value, 2).alias("forecast"),
+        round_half_even(value - BAND * F.col("spread"), 2).alias("lower"),
+        round_half_even(value + BAND * F.col("spread"), 2).alias("upper"),
     )
 
 
 def forecast_backtest(series: DataFrame, by: Sequence[str] = ("shop_id",), min_months: int = 3) -> DataFrame:
     """Refit the one-month forecast at every cutoff c = 3..n-1 and compare with what followed.
 
-    Each cutoff's fit uses the first c observed months. Least squares, the residual spread
-    and the seasonal residual are closed forms of prefix sums (Σx, Σy, Σxy, Σx², Σy²), so
+    Each cutoff's fit uses the first c observed months. Least squares
+    and the seasonal residual are closed forms of prefix sums (Σx, Σy, Σxy, Σx²), so
     one ordered window pass per series gives every cutoff at once, in O(n) rows.
     ``actual`` is the revenue of the calendar month after the c-th observed month, 0 when
     that month has no lines.
@@ -103,7 +99,6 @@ def forecast_backtest(series: DataFrame, by: Sequence[str] = ("shop_id",), min_m
         *by, "month", "x", "n", "revenue",
         F.sum(x).over(run).alias("sx"), F.sum(y).over(run).alias("sy"),
         F.sum(x * y).over(run).alias("sxy"), F.sum(x * x).over(run).alias("sxx"),
-        F.sum(y * y).over(run).alias("syy"),
         F.first(y).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("y0"),
         F.lag(y, SEASON - 1).over(w).alias("y_season"),
     )
@@ -115,10 +110,6 @@ def forecast_backtest(series: DataFrame, by: Sequence[str] = ("shop_id",), min_m
         "slope", slope
     ).withColumn("intercept", intercept)
     a, b = F.col("intercept"), F.col("slope")
-    sse = (F.col("syy") - 2 * a * F.col("sy") - 2 * b * F.col("sxy") + c * a * a
-           + 2 * a * b * F.col("sx") + b * b * F.col("sxx"))
-    se = F.col("sy") - c * a - b * F.col("sx")
-    spread = F.sqrt(F.greatest(sse / c - (se / c) * (se / c), F.lit(0.0)))
     # Seasonal slot 0 is position c - L: the first month while c < 12, else 11 months back.
     L = F.least(F.lit(float(SEASON)), c)
     y_slot = F.when(c < SEASON, F.col("y0")).otherwise(F.col("y_season"))
@@ -128,7 +119,6 @@ def forecast_backtest(series: DataFrame, by: Sequence[str] = ("shop_id",), min_m
         *by, (F.col("x") + 1).cast("int").alias("cutoff"),
         shift_month(F.col("month"), 1).alias("month"),
         round_half_even(raw, 2).alias("forecast"),
-        spread.alias("_spread"),
     )
     actual = series.select(*by, "month", F.col("revenue").alias("_actual"))
     out = join_keys(fc, actual, [*by, "month"], "left").select(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.aggregates import money_sum
+from tillsight.functions.aggregates import line_count, money_sum
 from tillsight.functions.labels import short_name
 
 
@@ -20,7 +20,7 @@ def product_revenue(clean: DataFrame, by: Sequence[str] = ("shop_id",), product:
                     revenue: str = "revenue") -> DataFrame:
     """(by..., product, revenue, lines, shop_products) for non-null products (exact text)."""
     per = clean.filter(F.col(product).isNotNull()).groupBy(*by, product).agg(
-        money_sum(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines")
+        money_sum(revenue).alias("revenue"), line_count(clean).alias("lines")
     )
     return per.withColumn("shop_products", F.count(F.lit(1)).over(Window.partitionBy(*by)))
 
@@ -28,7 +28,7 @@ def product_revenue(clean: DataFrame, by: Sequence[str] = ("shop_id",), product:
 def category_revenue(clean: DataFrame, by: Sequence[str] = ("shop_id",), category: str = "category",
                      revenue: str = "revenue") -> DataFrame:
     return clean.filter(F.col(category).isNotNull()).groupBy(*by, category).agg(
-        money_sum(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines")
+        money_sum(revenue).alias("revenue"), line_count(clean).alias("lines")
     )
 
 

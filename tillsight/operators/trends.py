@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.aggregates import money_sum
+from tillsight.functions.aggregates import line_count, money_sum
 from tillsight.functions.calendar import WEEKDAYS, quarter_label, weekday_no
 from tillsight.functions.labels import direction, round_half_even
 
 
 def monthly_series(clean: DataFrame, by: Sequence[str] = ("shop_id",), revenue: str = "revenue") -> DataFrame:
     """(by..., month, revenue, lines) for every observed month; empty months are absent."""
-    return clean.groupBy(*by, "month").agg(money_sum(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    return clean.groupBy(*by, "month").agg(money_sum(revenue).alias("revenue"), line_count(clean).alias("lines"))
 
 
 def moving_average(series: DataFrame, by: Sequence[str] = ("shop_id",), window: int = 3, value: str = "revenue",
@@ -44,13 +44,13 @@ def weekday_revenue(clean: DataFrame, by: Sequence[str] = ("shop_id",), dense: b
     """
     if not dense:
         return clean.groupBy(*by, "weekday").agg(
-            money_sum(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines")
+            money_sum(revenue).alias("revenue"), line_count(clean).alias("lines")
         ).withColumn("day_no", weekday_no(F.col("weekday"))).select(*by, "weekday", "day_no", "revenue", "lines")
     aggs = []
     for i, d in enumerate(WEEKDAYS):
         on_day = F.col("weekday") == F.lit(d)
         aggs.append(F.coalesce(money_sum(F.when(on_day, F.col(revenue))), F.lit(0.0)).alias(f"r{i}"))
-        aggs.append(F.count_if(on_day).alias(f"c{i}"))
+        aggs.append(line_count(clean, on_day).alias(f"c{i}"))
     wide = clean.groupBy(*by).agg(*aggs)
     days = F.array(*[
         F.struct(F.lit(d).alias("weekday"), F.lit(i + 1).alias("day_no"), F.col(f"r{i}").alias("revenue"),
@@ -64,7 +64,7 @@ def quarterly_revenue(clean: DataFrame, by: Sequence[str] = ("shop_id",), ts: st
                       revenue: str = "revenue") -> DataFrame:
     """(by..., quarter 'yyyy-Qn', revenue, lines)."""
     return clean.groupBy(*by, quarter_label(F.col(ts)).alias("quarter")).agg(
-        money_sum(revenue).alias("revenue"), F.count(F.lit(1)).alias("lines")
+        money_sum(revenue).alias("revenue"), line_count(clean).alias("lines")
     )
 
 
@@ -163,7 +163,7 @@ def growth_summary(growth: DataFrame, by: Sequence[str] = ("shop_id",)) -> DataF
 
 def period_coverage(clean: DataFrame, by: Sequence[str] = ("shop_id",), ts: str = "order_ts") -> DataFrame:
     """(by..., first_ts, last_ts, date_range 'Jan 2024 – May 2024', n_months with gaps counted)."""
-    agg = clean.groupBy(*by).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    agg = clean.groupBy(*by).agg(F.min(ts).alias("first_ts"), F.max("last_ts" if "last_ts" in clean.columns else ts).alias("last_ts"))
     first, last = F.col("first_ts"), F.col("last_ts")
     label = F.concat(F.date_format(first, "MMM yyyy"), F.lit(" – "), F.date_format(last, "MMM yyyy"))
     n = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first) + 1

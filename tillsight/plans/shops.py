@@ -16,6 +16,7 @@ from tillsight.functions.calendar import month_label
 from tillsight.operators import forecast as fc
 from tillsight.operators import rankings as rk
 from tillsight.operators import trends as tr
+from tillsight.operators.cells import sales_cells
 from tillsight.operators.cleaning import CLEAN_COLUMNS, fill_and_fence, revenue_stats
 from tillsight.operators.joins import join_keys
 from tillsight.operators.insights import business_snapshot, chat_contexts as build_chat_contexts, snapshot_json
@@ -318,16 +319,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cards and snapshots
 
 def shop_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_cards(clean_sales(spark, data_dir), SHOP)
-
-
-def _snapshots(spark, data_dir):
-    return business_snapshot(clean_sales(spark, data_dir), SHOP)
+    return kpi_cards(sales_cells(clean_sales(spark, data_dir), SHOP), SHOP)
 
 
 def business_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON business snapshot per shop."""
-    return _snapshots(spark, data_dir).select("shop_id", snapshot_json(F.col("snap")).alias("snapshot"))
+    snapshots = business_snapshot(sales_cells(clean_sales(spark, data_dir), SHOP), SHOP)
+    return snapshots.select("shop_id", snapshot_json(F.col("snap")).alias("snapshot"))
 
 
 def insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +335,8 @@ def insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_contexts(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
     """Message lists for waiting chat questions: context, last ``keep`` messages, the question."""
-    snaps = _snapshots(spark, data_dir).select("shop_id", snapshot_json(F.col("snap"), False).alias("context"))
+    snaps = business_snapshot(sales_cells(clean_sales(spark, data_dir), SHOP), SHOP, periods=0).select(
+        "shop_id", snapshot_json(F.col("snap")).alias("context"))
     return build_chat_contexts(read_table(spark, data_dir, "chat_turns"),
                                read_table(spark, data_dir, "chat_questions"), snaps, keep)
 
