@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from tillsight.functions.aggregates import money_sum
 from tillsight.functions.parsing import MIXED_DATE_FORMATS, coerce_quantity, parse_first_format, parse_money, strip_ws
 from tillsight.functions.calendar import month_label
+from tillsight.functions.dates import read_any_date
 from tillsight.operators import forecast as fc
 from tillsight.operators import rankings as rk
 from tillsight.operators import trends as tr
+from tillsight.operators.baskets import bought_together
 from tillsight.operators.cells import sales_cells
 from tillsight.operators.cleaning import CLEAN_COLUMNS, fill_and_fence, revenue_stats
 from tillsight.operators.joins import join_keys
 from tillsight.operators.insights import business_snapshot, chat_contexts as build_chat_contexts, snapshot_json
-from tillsight.operators.insights import insight_requests as build_requests, parse_replies
+from tillsight.operators.insights import current_insights, insight_requests as build_requests, parse_replies
 from tillsight.operators.kpis import kpi_cards
 from tillsight.operators.staging import distinct_lines, rejection_reasons, stage_lines
 from tillsight.plans.sales_tables import clean_sales, current_lines
@@ -347,6 +349,23 @@ def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_replies(replies)
 
 
+def current_shop_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written insight that each shop's page shows now."""
+    replies = read_table(spark, data_dir, "model_replies").dropDuplicates(["reply_id"])
+    return current_insights(read_table(spark, data_dir, "shops"), parse_replies(replies, keep=["requested_at"]))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on the same bills of each shop, and how much more often than by chance."""
+    return bought_together(current_lines(spark, data_dir))
+
+
+def read_any_date_notation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's date in whatever notation its shop uses."""
+    lines = distinct_lines(read_table(spark, data_dir, "shop_orders")).select("upload_id", "line_no", "order_date")
+    return read_any_date(lines, "upload_id", "order_date").select("upload_id", "line_no", "day_first", "order_ts")
+
+
 def declining_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shops whose revenue fell in their last observed month, with zone and size."""
     clean = clean_sales(spark, data_dir)
