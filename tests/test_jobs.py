@@ -1,5 +1,6 @@
 """Jobs over the small warehouse tables, checked against brute-force DuckDB queries and invariants."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.plans import incremental, shops, uploads
 from tillsight.streaming.monthly import monthly_changes, monthly_totals, start_monthly_revenue
+from tillsight.streaming.replies import start_reply_parsing
 from tillsight.streaming.staging import staged_lines
 from tillsight.sources.tables import read_table
 
@@ -109,7 +111,35 @@ def test_staging_loses_and_doubles_nothing(spark, small_dir, tmp_path):
     last = {}
     for r in monthly_changes(spark, sink).orderBy("batch_id").collect():
         last[r.shop_id, r.month] = (r.revenue, r.lines)
-    assert all(last[k] == v for k, v in totals.items())
+    assert {k: v for k, v in last.items() if v[1]} == totals
+
+
+def test_the_feed_tells_when_a_month_loses_its_lines(spark, tmp_path):
+    """Later lines show that a file's dates are day first, so its first line moves from March to April."""
+    def send(dates, first):
+        rows = [(1, 7, first + i, d, "10", dt.datetime(2024, 5, 1)) for i, d in enumerate(dates)]
+        fields = "upload_id long, shop_id long, line_no long, order_date string, total_sales string, ingested_at timestamp_ntz"
+        empty = [F.lit(None).cast("string").alias(c) for c in ("bill_no", "product", "category", "qty", "unit_price", "store")]
+        lines = spark.createDataFrame(rows, fields).select("*", *empty)
+        lines.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in.parquet")
+        start_monthly_revenue(spark, f"{tmp_path}/in.parquet", lines.schema, f"{tmp_path}/sink",
+                              f"{tmp_path}/checkpoint").awaitTermination()
+
+    send(["03/04/2024"], 1)
+    send(["13/04/2024", "14/04/2024"], 2)
+    feed = [tuple(r) for r in monthly_changes(spark, f"{tmp_path}/sink").orderBy("batch_id", "month").collect()]
+    assert feed == [(0, 7, "2024-03", 10.0, 1), (1, 7, "2024-03", 0.0, 0), (1, 7, "2024-04", 30.0, 3)]
+    assert [tuple(r) for r in monthly_totals(spark, f"{tmp_path}/sink").collect()] == [(7, "2024-04", 30.0, 3)]
+
+
+def test_a_reply_delivered_again_is_written_once(spark, small_dir, tmp_path):
+    replies = read_table(spark, small_dir, "model_replies")
+    for _ in range(2):
+        replies.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in.parquet")
+        start_reply_parsing(spark, f"{tmp_path}/in.parquet", replies.schema, f"{tmp_path}/out",
+                            f"{tmp_path}/checkpoint").awaitTermination()
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.count() == replies.select("reply_id").distinct().count()
 
 
 def test_stream_totals_match_batch(spark, small_dir):

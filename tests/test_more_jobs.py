@@ -12,6 +12,7 @@ import pytest
 
 from tillsight.operators.baskets import bought_together
 from tillsight.operators.insights import current_insights, parse_replies
+from tillsight.operators.revisions import month_revisions
 from tillsight.plans import dashboards, shops, wholesale
 from tillsight.plans.wholesale_sql import REGION_MONTHLY_REVENUE_SQL
 
@@ -107,3 +108,57 @@ def test_a_refresh_writes_what_the_single_jobs_return(spark, small_dir):
     snapshots = {r["shop_id"]: json.loads(r["snapshot"]) for r in shops.business_snapshots(spark, small_dir).collect()}
     assert {s: v for (o, s), v in got.items() if o == "business_snapshots"} == {
         s: (1, snap["total_revenue"]) for s, snap in snapshots.items()}
+
+
+def test_revisions_explain_a_month(spark):
+    """January comes in two files; one is sent again without its February line. The lines are made up for the test."""
+    day = [dt.datetime(2024, 2, n) for n in range(1, 10)]
+    lines = [(1, 7, "2024-01-05", 10.0), (1, 7, "2024-02-01", 4.0), (2, 7, "2024-01-06", 5.0), (3, 7, "2024-01-05", 11.0),
+             (5, 7, "2024-01-07", None), (5, 7, None, 9.0)]
+    staged = spark.createDataFrame([(u, s, d and dt.datetime.fromisoformat(d), r, day[u]) for u, s, d, r in lines],
+                                   "upload_id long, shop_id long, order_ts timestamp_ntz, revenue double, ingested_at timestamp_ntz")
+    files = spark.createDataFrame([(1, 7, "a.csv", day[1]), (2, 7, "b.csv", day[2]), (3, 7, "a.csv", day[3]), (4, 7, "a.csv", day[4])],
+                                  "upload_id long, shop_id long, file_name string, uploaded_at timestamp_ntz")
+    got = {(r["month"], r["revision"]): tuple(r)[3:] for r in month_revisions(staged, files).collect()}
+    assert got == {
+        ("2024-01", 1): (1, day[1], 10.0, 1, 10.0), ("2024-01", 2): (2, day[2], 15.0, 2, 5.0),
+        ("2024-01", 3): (3, day[3], 16.0, 2, 1.0), ("2024-01", 4): (4, day[4], 5.0, 1, -11.0),
+        ("2024-01", 5): (5, day[5], 5.0, 2, 0.0), ("2024-02", 1): (1, day[1], 4.0, 1, 4.0), ("2024-02", 2): (3, day[3], 0.0, 0, -4.0)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_revisions_equal_current_lines(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    last = {}
+    for r in shops.month_revenue_revisions(spark, data).orderBy("revision").collect():
+        last[r["shop_id"], r["month"]] = (r["revenue"], r["lines"])
+    want = defaultdict(list)
+    for r in shops.merge_reuploaded_files(spark, data).where("order_ts is not null").collect():
+        want[r["shop_id"], r["order_ts"].strftime("%Y-%m")].append(r["revenue"] or 0)
+    assert {k: v for k, v in last.items() if v[1]} == {k: (pytest.approx(sum(v), abs=0.006), len(v)) for k, v in want.items()}
+
+
+def test_amounts_and_insights_to_correct(spark, small_dir):
+    raw = {(r["upload_id"], r["line_no"]): r for r in spark.read.parquet(f"{small_dir}/shop_orders.parquet").collect()}
+    current = {(r["upload_id"], r["line_no"]): r for r in shops.merge_reuploaded_files(spark, small_dir).collect()}
+    want = {}
+    for key, r in current.items():
+        price = float(raw[key]["unit_price"] or 0)
+        if r["revenue"] is not None and r["quantity"] > 0 and price > 0:
+            expected = r["quantity"] * price
+            if abs(abs(r["revenue"]) - expected) > 0.01 * r["quantity"] + 0.005:
+                want[key] = (raw[key]["total_sales"], pytest.approx(abs(r["revenue"]) / expected))
+    got = {(r["upload_id"], r["line_no"]): (r["raw_amount"], r["factor"]) for r in shops.mistyped_amounts(spark, small_dir).collect()}
+    assert got == want and want
+
+    current = {r["shop_id"]: r for r in shops.current_shop_insights(spark, small_dir).collect()}
+    newest = defaultdict(lambda: dt.datetime.min)
+    for r in raw.values():
+        newest[r["shop_id"]] = max(newest[r["shop_id"]], r["ingested_at"])
+    want = {}
+    for shop in {r["shop_id"] for r in shops.insight_requests(spark, small_dir).collect()}:
+        r = current[shop]
+        reason = "missing" if r["reply_id"] is None else "failed" if not r["ok"] else "outdated" if r["requested_at"] < newest[shop] else None
+        if reason:
+            want[shop] = (reason, r["requested_at"])
+    assert {r["shop_id"]: (r["reason"], r["insight_at"]) for r in shops.insight_refresh_queue(spark, small_dir).collect()} == want

@@ -34,7 +34,8 @@ ORDER_LINE_ROLES = {"date": "order_date", "revenue": "total_sales", "quantity":
 MAX_VERSIONS = 20
 
 LINES_SCHEMA = ("upload_id long, line_no long, file_name string, bill_no string, order_ts timestamp_ntz, product string, "
-                "category string, quantity double, unit_price string, revenue double, store string, ingested_at timestamp_ntz")
+                "category string, quantity double, unit_price string, revenue double, store string, ingested_at timestamp_ntz, "
+                "raw_amount string")
 SALES_SCHEMA = ("bill_no string, order_ts timestamp_ntz, product string, category string, quantity double, unit_price string, "
                 "revenue double, store string, month string, iso_week int, weekday string, year int, month_no int")
 SALES_COLUMNS = ["shop_id", *(field.split()[0] for field in SALES_SCHEMA.split(", "))]
@@ -87,7 +88,7 @@ def refresh_sales(spark: SparkSession, data_dir: str) -> str:
         changed = marks.where(F.col("built") == version).select("shop_id")
         orders, files = (t.join(changed, "shop_id", "left_semi") for t in (orders, files))
     if not known or not changed.isEmpty():
-        lines = keep_current(stage_lines(orders, files), files).select(*STAGED_COLUMNS)
+        lines = keep_current(stage_lines(orders, files), files).select(*STAGED_COLUMNS, "raw_amount")
         write_version(by_shop(lines), f"{folder}/current_lines", version, ["shop_id"])
         lines = spark.read.schema(f"{LINES_SCHEMA}, shop_id long").parquet(f"{folder}/current_lines/version={version}")
         write_version(by_shop(clean_staged_lines(lines)), f"{folder}/clean_sales", version, ["shop_id"])
@@ -112,7 +113,7 @@ def read_built(spark: SparkSession, folder: str, table: str, schema: str) -> Dat
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed line of every shop's current files, from the kept table."""
-    return read_built(spark, refresh_sales(spark, data_dir), "current_lines", LINES_SCHEMA).select(*STAGED_COLUMNS)
+    return read_built(spark, refresh_sales(spark, data_dir), "current_lines", LINES_SCHEMA)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

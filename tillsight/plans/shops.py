@@ -24,9 +24,12 @@ from tillsight.operators.joins import join_keys
 from tillsight.operators.insights import business_snapshot, chat_contexts as build_chat_contexts, snapshot_json
 from tillsight.operators.insights import current_insights, insight_requests as build_requests, parse_replies
 from tillsight.operators.kpis import kpi_cards
+from tillsight.operators.regional import norm_place
+from tillsight.operators.revisions import month_revisions
 from tillsight.operators.staging import distinct_lines, rejection_reasons, stage_lines
-from tillsight.plans.sales_tables import clean_sales, current_lines
+from tillsight.plans.sales_tables import clean_sales, current_lines, tables_dir
 from tillsight.sources.tables import read_table
+from tillsight.sources.versions import replace_table
 
 SHOP = ["shop_id"]
 
@@ -72,15 +75,16 @@ def coerce_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose date or amount cannot be read, with the reasons in a fixed order."""
+    """Lines whose date or amount cannot be read, with the reasons in a fixed order; kept as ``quarantined_lines``."""
     staged = rejection_reasons(staged_lines(spark, data_dir, with_files=False))
-    return staged.filter(F.size("reasons") > 0).select(
-        "upload_id", "line_no", "shop_id", "reasons", "raw_date", "raw_amount")
+    return replace_table(staged.filter(F.size("reasons") > 0).select(
+        "upload_id", "line_no", "shop_id", "reasons", "raw_date", "raw_amount"),
+        f"{tables_dir(spark, data_dir)}/quarantined_lines")
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complement of the quarantine: lines that flow on to cleaning."""
-    staged = rejection_reasons(staged_lines(spark, data_dir, with_files=False))
+    """The complement of the quarantine: lines whose date and amount can both be read."""
+    staged = rejection_reasons(staged_lines(spark, data_dir))
     return staged.filter(F.size("reasons") == 0).drop("reasons")
 
 
@@ -331,8 +335,9 @@ def business_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One chat request (system + user message with the snapshot) per shop."""
-    return build_requests(business_snapshots(spark, data_dir), SHOP)
+    """One chat request (system + user message with the snapshot) per shop, kept as ``insight_requests`` for the caller."""
+    return replace_table(build_requests(business_snapshots(spark, data_dir), SHOP),
+                         f"{tables_dir(spark, data_dir)}/insight_requests")
 
 
 def chat_contexts(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
@@ -355,6 +360,33 @@ def current_shop_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_insights(read_table(spark, data_dir, "shops"), parse_replies(replies, keep=["requested_at"]))
 
 
+def insight_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shops whose written insight is missing, failed or older than their newest sales."""
+    asked = clean_sales(spark, data_dir).select("shop_id").distinct()
+    replies = read_table(spark, data_dir, "model_replies").dropDuplicates(["reply_id"])
+    current = current_insights(asked, parse_replies(replies, keep=["requested_at"]))
+    newest = read_table(spark, data_dir, "shop_orders").groupBy("shop_id").agg(F.max("ingested_at").alias("data_at"))
+    reason = (F.when(F.col("ok").isNull(), "missing").when(~F.col("ok"), "failed")
+              .when(F.col("requested_at") < F.col("data_at"), "outdated"))
+    return current.join(newest, "shop_id").select(
+        "shop_id", reason.alias("reason"), "data_at", F.col("requested_at").alias("insight_at")).where("reason is not null")
+
+
+def month_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that a file made to a shop's month, in the order in which files came."""
+    return month_revisions(staged_lines(spark, data_dir), read_table(spark, data_dir, "upload_files"))
+
+
+def mistyped_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose amount is not quantity times unit price by more than rounding, and how many times too large it is."""
+    lines = current_lines(spark, data_dir).withColumn("unit_price", parse_money(F.col("unit_price")))
+    expected, amount = F.col("quantity") * F.col("unit_price"), F.abs("revenue")
+    off = F.abs(amount - expected) > 0.01 * F.col("quantity") + 0.005
+    return lines.where((F.col("quantity") > 0) & (F.col("unit_price") > 0) & off).select(
+        "upload_id", "line_no", "shop_id", "raw_amount", "revenue", "quantity", "unit_price", expected.alias("expected"),
+        F.try_divide(amount, expected).alias("factor"))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products on the same bills of each shop, and how much more often than by chance."""
     return bought_together(current_lines(spark, data_dir))
@@ -372,7 +404,7 @@ def declining_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     delta = tr.last_delta(tr.monthly_series(clean, SHOP), SHOP).filter(F.col("direction") == "down")
     total = clean.groupBy("shop_id").agg(money_sum("revenue").alias("total_revenue"))
     shops = read_table(spark, data_dir, "shops").select(
-        "shop_id", F.trim("shop_name").alias("shop_name"), F.lower(F.trim("zone")).alias("zone"))
+        "shop_id", F.trim("shop_name").alias("shop_name"), norm_place(F.col("zone")).alias("zone")).dropDuplicates(["shop_id"])
     return delta.join(total, "shop_id").join(shops, "shop_id", "left").select(
         "shop_id", "shop_name", "zone", "last_month", "last", "pct", "total_revenue")
 

@@ -1,12 +1,13 @@
 """Model replies parsed as they are stored, one insight record per reply id.
 
-The file sink's commit log makes the written records exactly-once across restarts. A reply stored
-twice is an identical copy, however late it comes, and is dropped on reading.
+Each micro-batch writes only replies that no earlier one wrote, into a folder of its own. A batch that runs
+again after a stop overwrites that folder, so every reply is written once however often it is delivered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.insights import parse_replies
@@ -19,9 +20,17 @@ def start_reply_parsing(spark: SparkSession, source: str, schema, out: str, chec
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return (parse_replies(reader.parquet(as_pattern(source))).writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replies = batch.dropDuplicates(["reply_id"])
+        if batch_id:
+            known = batch.sparkSession.read.parquet(out).where(F.col("batch_id") < batch_id).select("reply_id")
+            replies = replies.join(known, "reply_id", "left_anti")
+        parse_replies(replies).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return (reader.parquet(as_pattern(source)).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def parsed_replies(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).distinct()
+    return spark.read.parquet(out).drop("batch_id")

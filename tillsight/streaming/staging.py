@@ -8,8 +8,10 @@ runs again after a stop overwrites its own folders.
 
 Layout under the sink::
 
-    received/batch_id=<k>/   raw lines of batch k
-    staged/batch_id=<k>/     typed lines of the uploads that batch k touched
+    received/batch_id=<k>/part=<p>/   raw lines of batch k, dealt by upload
+    staged/batch_id=<k>/              typed lines of the uploads that batch k touched
+
+A batch reads only those parts of the received lines that its uploads fall into.
 """
 
 from __future__ import annotations
@@ -23,12 +25,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.operators.staging import STAGED_COLUMNS, stage_lines
 
 
+# Parts that received lines are dealt into. The number may not change while a sink is in use.
+PARTS = 32
+
+
 def restage(batch: DataFrame, batch_id: int, sink: str, upload_files: DataFrame | None = None) -> None:
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{sink}/received/batch_id={batch_id}")
-    received = spark.read.schema(f"{batch.schema.toDDL()}, batch_id long").parquet(f"{sink}/received")
-    touched = received.where(F.col("batch_id") == batch_id).select("upload_id").distinct()
-    lines = received.where(F.col("batch_id") <= batch_id).drop("batch_id").join(touched, "upload_id", "left_semi")
+    dealt = batch.withColumn("part", F.pmod(F.xxhash64("upload_id"), F.lit(PARTS)).cast("int")).hint("rebalance", "part")
+    dealt.write.mode("overwrite").partitionBy("part").parquet(f"{sink}/received/batch_id={batch_id}")
+    received = spark.read.schema(f"{batch.schema.toDDL()}, batch_id long, part int").parquet(f"{sink}/received")
+    new = received.where(F.col("batch_id") == batch_id)
+    parts = [r["part"] for r in new.select("part").distinct().collect()]  # at most PARTS
+    lines = received.where((F.col("batch_id") <= batch_id) & F.col("part").isin(parts)).join(
+        new.select("upload_id").distinct(), "upload_id", "left_semi").drop("batch_id", "part")
     stage_lines(lines, upload_files).select(*STAGED_COLUMNS).write.mode("overwrite").parquet(
         f"{sink}/staged/batch_id={batch_id}")
 
@@ -56,10 +65,14 @@ def start_staging(spark: SparkSession, source: str, schema, sink: str, checkpoin
             .trigger(availableNow=True).start())
 
 
-def staged_lines(spark: SparkSession, sink: str, up_to: int | None = None) -> DataFrame:
-    """Every received line once, from the latest staging of its upload (as of batch ``up_to``)."""
-    staged = spark.read.parquet(f"{sink}/staged")
+def latest_of_uploads(rows: DataFrame, up_to: int | None = None) -> DataFrame:
+    """Of rows written batch by batch, those of each upload's last batch (up to batch ``up_to``)."""
     if up_to is not None:
-        staged = staged.where(F.col("batch_id") <= up_to)
-    latest = staged.groupBy("upload_id").agg(F.max("batch_id").alias("batch_id"))
-    return staged.join(latest, ["upload_id", "batch_id"], "left_semi").select(*STAGED_COLUMNS)
+        rows = rows.where(F.col("batch_id") <= up_to)
+    latest = rows.groupBy("upload_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["upload_id", "batch_id"], "left_semi")
+
+
+def staged_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """Every received line once, from the latest staging of its upload."""
+    return latest_of_uploads(spark.read.parquet(f"{sink}/staged")).select(*STAGED_COLUMNS)
