@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20
     # Only payloads that occur twice are joined back, from a written table, so that a very common one can be split.
     repeated = materialize(page.where(F.length("payload") >= min_bytes).groupBy("sha")
                            .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    original = F.when((F.col("first") != F.col("id")) & (F.length("payload") >= min_bytes), F.col("first"))
+    original = F.when(~F.col("first").eqNullSafe(F.col("id")) & (F.length("payload") >= min_bytes), F.col("first"))
     rows = page.join(repeated, "sha", "left").select(F.col("id").cast("string"), "url", "payload",
                                                      original.cast("string").alias("original"))
 

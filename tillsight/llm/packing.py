@@ -13,6 +13,7 @@ Each piece then finds its place from its length and its rank among pieces of tha
 
 from __future__ import annotations
 
+import string
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from struct import pack
@@ -28,8 +29,12 @@ from tillsight.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Words whose token ids a task remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 800_000
+# Bytes of words and their token ids that a task remembers; beyond them the memory is emptied and filled anew.
+REMEMBERED_BYTES = 100 << 20
+# Beside its letters and ids, a word takes two object headers and its place in a growing dictionary.
+ENTRY = 190
+# Signs that are never part of a token with letters, as an apostrophe may be.
+SIGNS = string.punctuation.replace("'", "")
 
 
 def text_encoder(vocabulary: str):
@@ -42,29 +47,35 @@ def text_encoder(vocabulary: str):
 
     tokenizer = Tokenizer.from_str(vocabulary)
     known: dict[str, bytes] = {"": b""}
-
-    def learn(words: list[str]) -> None:
+    held = 0
+
+    def learn(new: set[str]) -> None:
+        nonlocal held
+        # Case is ignored, and signs after letters are tokens of their own. Two letters are left out: the lower
+        # case of one depends on its place, that of the other ends in a mark that joins the signs.
+        parts = {}
+        for w in new:
+            stem = w.rstrip(SIGNS)
+            if stem.isalpha() and "Σ" not in stem and "İ" not in stem:
+                parts[w] = stem.lower(), w[len(stem):]
+        words = list(new.difference(parts).union(*parts.values()).difference(known))
         for word, coded in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             ids = coded.ids
             known[word] = pack(f"<{len(ids)}I", *ids)
+        for w, (stem, signs) in parts.items():
+            known[w] = known[stem] + known[signs] if signs else known[stem]
+        held += 4 * sum(map(len, new)) + sum(map(len, map(known.__getitem__, new)))
 
     def encode(text: str) -> bytes:
+        nonlocal held
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(known)
+        if new and held + ENTRY * len(known) > REMEMBERED_BYTES:
+            known.clear()
+            known[""], held = b"", 0
+            new = set(words).difference(known)
         if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                known[""] = b""
-                new = set(words)
-            # Case is ignored, and a full stop or comma after letters is a token of its own.
-            stems = {}
-            for w in new:
-                stem = w[:-1] if w[-1] in ".," else w
-                if stem.isalpha() and "Σ" not in stem:  # whose lower case depends on its place
-                    stems[w] = stem.lower()
-            learn(list((new.difference(stems) | {".", ",", *stems.values()}).difference(known)))
-            for w, stem in stems.items():
-                known[w] = known[stem] + known[w[-1]] if w[-1] in ".," else known[stem]
+            learn(new)
         return b"".join(map(known.__getitem__, words))
 
     return encode

@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
@@ -136,25 +136,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, segmen
     """
     value = text_function(lambda: lambda texts: [fingerprint(t, shingle) for t in texts], "value long")
     hashed = materialize(docs.select(F.col(id_column).alias("id"), value(text_column).alias("value")))
+    return hashed.join(group_fingerprints(hashed, max_bits, segments), "value").select(
+        F.col("id").alias(id_column), F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def group_fingerprints(hashed: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """(value, component_id) for every fingerprint of ``hashed`` (id, value): the smallest id linked to it."""
     classes = materialize(hashed.groupBy("value").agg(F.min("id").alias("first")))
     groups = materialize(connected_components(link_fingerprints(classes, max_bits, segments)))
     linked = classes.join(groups.withColumnRenamed("node", "value"), "value")
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
     # Fingerprints without a near one keep their own first document.
-    named = materialize(classes.join(linked.join(smallest, "component").select("value", "smallest"), "value", "left")
-                        .select("value", F.coalesce("smallest", "first").alias("component_id")))
-    return hashed.join(named, "value").select(
-        F.col("id").alias(id_column), F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+    return materialize(classes.join(linked.join(smallest, "component").select("value", "smallest"), "value", "left")
+                       .select("value", F.coalesce("smallest", "first").alias("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id",
-                         text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest id.
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, segments: int = 7,
+                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest id, then the smallest fingerprint.
 
-    Rows that repeat an id are one document, of which one row stays.
+    Ids need not be unique or known: rows are told apart by their texts, so different texts under one id, or without
+    an id, all stay. Null ids come last. Of rows alike in id and fingerprint one stays.
     """
-    groups = near_duplicates(docs, shingle, max_bits, id_column=id_column, text_column=text_column)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(id_column).distinct()
-    one = F.row_number().over(Window.partitionBy(id_column).orderBy(F.xxhash64(text_column)))
-    return (docs.join(kept.withColumnRenamed(id_column, "_kept"), F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_row", one).where("_row = 1").drop("_row"))
+    value = text_function(lambda: lambda texts: [fingerprint(t, shingle) for t in texts], "value long")
+    marked = materialize(docs.select(F.struct(*docs.columns).alias("row"), value(text_column).alias("value")))
+    # Each row's place in the order of ids stands for it, so that every row counts and none is taken for another.
+    key = F.struct(F.col(f"row.{id_column}").isNull().alias("unknown"), F.col(f"row.{id_column}").alias("id"), "value",
+                   F.xxhash64(f"row.{text_column}").alias("text"))
+    groups = group_fingerprints(marked.select(key.alias("id"), "value"), max_bits, segments)
+    best = marked.select("row", "value", key.alias("key")).join(groups, "value").where(F.col("key") == F.col("component_id"))
+    # Only exact copies of one row's id and text are left to choose from.
+    return best.groupBy("component_id").agg(F.any_value("row").alias("row")).select("row.*")
