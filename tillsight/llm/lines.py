@@ -8,6 +8,10 @@ the exact Jaccard similarity of all their character shingles is high enough. Sho
 few shingles to draw from. A change inside one leaves less than 0.8 alike, so similar ones differ
 at their ends only, and every part that such a line may share is a band. Of every connected component
 of lines one occurrence stays.
+
+Unlike lines that quote the same passage share bands too. Lines of one band that a comparison with its first line did
+not unite are therefore compared only if they also have one of their rarest shingles in common. Similar lines
+do, as they differ in few shingles; a common passage is not among the rarest of a line with other content.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from tillsight.session import materialize, state_dir
 # Twelve characters from the start of a word, or from any Chinese, Japanese, Korean or Thai letter; then on to the next start.
 ANCHORED = r"(?=(\S(?s:.{11})))\S[^ \t฀-๿぀-ヿ㐀-鿿가-힯]*+[ \t]*+"
 
+SKETCH = 24  # shingles of a line whose frequency is looked up
+
 WORDS = 8  # 64-bit words in the bitmap of a shingle set
 
 
@@ -38,20 +44,26 @@ def combined(hashes: Column, smallest: int, size: int) -> Column:
     return F.transform(F.array(F.slice(F.sort_array(hashes), 1, smallest)), keys)[0]
 
 
+def word_starts(line: Column) -> Column:
+    """Hashes of the distinct shingles at word starts."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(ANCHORED), F.lit(1)), lambda s: F.xxhash64(s)))
+
+
+def has_few(starts: Column, line: Column, smallest: int = 4) -> Column:
+    return 16 * F.size(starts) < F.greatest(F.length(line), F.lit(16 * smallest))
+
+
 def bands(line: Column, smallest: int = 4) -> Column:
     """A key for each pair of the line's ``smallest`` hashes of shingles at word starts; null where it has fewer.
 
     A line with few word starts for its length (minified code, an address, a script without blanks)
     has further keys, drawn from all its shingles.
     """
-    starts = F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(ANCHORED), F.lit(1)), lambda s: F.xxhash64(s)))
-
     def keys(hashes: Column) -> Column:
-        few = 16 * F.size(hashes) < F.greatest(F.length(line), F.lit(16 * smallest))
-        return F.when(few, F.concat(combined(hashes, smallest, 2), combined(shingles(line, 8), 6, 3))).otherwise(
+        return F.when(has_few(hashes, line, smallest), F.concat(combined(hashes, smallest, 2), combined(shingles(line, 8), 6, 3))).otherwise(
             combined(hashes, smallest, 2))
 
-    return F.transform(F.array(starts), keys)[0]
+    return F.transform(F.array(word_starts(line)), keys)[0]
 
 
 def shared_parts(line: Column, similarity: float, width: int) -> Column:
@@ -117,6 +129,26 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, width:
             .where(F.transform(F.array(both), alike)[0]).select("a", "b"))
 
 
+def rare_shingles(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
+    """(line_id, rare): those of each line's rarest shingles that other lines of ``texts`` have too.
+
+    Of two lines that share the given part of their shingles, one is among the rarest of both: each takes as many as
+    such a pair may differ in, and one more.
+    """
+    def sketch(starts: Column) -> Column:
+        every = F.when(has_few(starts, F.col("line")), shingles(F.col("line"), 8)).otherwise(starts)
+        return F.slice(F.sort_array(every), 1, SKETCH)
+
+    sketches = texts.select("line_id", F.transform(F.array(word_starts(F.col("line"))), sketch)[0].alias("all"))
+    single = materialize(sketches.select("line_id", F.size("all").alias("size"), F.explode("all").alias("shingle")))
+    counts = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    known = single.join(counts, "shingle").groupBy("line_id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    rarest = F.col("size") - F.ceil(F.col("size") * similarity) + 1
+    left = F.greatest(rarest - (F.col("size") - F.size("common")), F.lit(0)).cast("int")  # its own shingles come first
+    return known.select("line_id", F.transform(F.slice("common", F.lit(1), left), lambda c: c["shingle"]).alias("rare"))
+
+
 def repeated_lines(signed: DataFrame, lines: DataFrame, similarity: float, width: int) -> DataFrame:
     """(line_id, component) of distinct lines with a near one.
 
@@ -139,8 +171,12 @@ def repeated_lines(signed: DataFrame, lines: DataFrame, similarity: float, width
     open_bands = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                             F.max("component").alias("high")).where("n > 2 and low <> high").select("band")
     apart = materialize(placed.where("line_id <> a").join(open_bands, "band", "left_semi"))
-    left, right = (apart.select("band", F.col("line_id").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
-    rest = left.join(right, "band").where("a < b and a_component <> b_component").select("a", "b").distinct()
+    rare = rare_shingles(texts.join(apart.select("line_id").distinct(), "line_id", "left_semi"))
+    # Bands of short lines are odd; those who share one share nearly all they have.
+    shingle = F.when(F.col("band") % 2 != 0, F.array(F.lit(0).cast("long"))).otherwise(F.col("rare"))
+    apart = materialize(apart.join(rare, "line_id", "left").select("band", "line_id", "component", F.explode(shingle).alias("rare")))
+    left, right = (apart.select("band", "rare", F.col("line_id").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
+    rest = left.join(right, ["band", "rare"]).where("a < b and a_component <> b_component").select("a", "b").distinct()
     more = materialize(similar_pairs(rest, texts, similarity, width))
     if more.isEmpty():
         return groups.withColumnRenamed("node", "line_id")
@@ -166,7 +202,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
     folder = state_dir(spark, "lines")
     # Lines somewhat longer than short ones have both kinds of bands, as they can be similar to either.
     parts = F.when(length * similarity < min_chars, shared_parts(F.col("line"), similarity, width))
-    keys = F.when(length < min_chars, parts).otherwise(F.concat(bands(F.col("line")), F.coalesce(parts, F.array())))
+    parts = F.transform(parts, lambda key: key.bitwiseOR(1))
+    long_keys = F.transform(bands(F.col("line")), lambda key: key.bitwiseAND(-2))
+    keys = F.when(length < min_chars, parts).otherwise(F.concat(long_keys, F.coalesce(parts, F.array())))
     lines.select("line_id", "document", "place", keys.alias("bands")).write.parquet(folder)
     signed = spark.read.parquet(folder)
     groups = repeated_lines(signed, lines.select("line_id", "line"), similarity, width)
@@ -179,8 +217,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
     repeats = materialize(grouped.join(kept.drop("n"), "component").select("line_id", "kept"))
     removed = materialize(places.join(broadcast_if_small(repeats), "line_id").where("at <> kept")
                           .groupBy(F.col("document").alias("_document")).agg(F.collect_set("place").alias("_removed")))
-    rest = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    out = docs.withColumn("_document", document).join(broadcast_if_small(removed), "_document", "left").withColumn(
+    def without_removed(every: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_removed"))
+        return F.array_join(F.transform(left, lambda i: F.get(every, i)), "\n")
+
+    rest = F.transform(F.array(F.split(text_column, "\n")), without_removed)[0]
+    out = docs.withColumn("_document", document).join(removed, "_document", "left").withColumn(
         text_column, F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(rest))
     if count_column:
         return out.withColumn(count_column, F.greatest(F.size("_removed"), F.lit(0))).select(*docs.columns, count_column)
