@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.aggregates import money_sum
 from tillsight.operators.approx import frequent_items
+from tillsight.operators.cells import sales_cells
 from tillsight.operators.insights import business_snapshot, snapshot_json
 from tillsight.operators.rankings import product_vs_all, top_product_share
 from tillsight.operators.trends import store_month_revenue
@@ -47,7 +48,7 @@ def test_workbook_numbers_are_plain_and_times_are_no_dates():
 def test_snapshot_of_a_shop_without_product_names(spark):
     lines = spark.sql("""select 1L shop_id, timestamp_ntz'2024-01-05 00:00:00' order_ts, string(null) product, string(null) category,
                          5.0D revenue, '2024-01' month, 'Friday' weekday""")
-    text = business_snapshot(lines).select(snapshot_json(F.col("snap"))).first()[0]
+    text = business_snapshot(sales_cells(lines)).select(snapshot_json(F.col("snap"))).first()[0]
     assert '"total_products":0' in text and '"top_5_products":{}' in text and '"categories":{}' in text
 
 
