@@ -30,7 +30,7 @@ from tillsight.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Bytes of words and their token ids that a task remembers; beyond them the memory is emptied and filled anew.
-REMEMBERED_BYTES = 100 << 20
+REMEMBERED_BYTES = 40 << 20
 # Beside its letters and ids, a word takes two object headers and its place in a growing dictionary.
 ENTRY = 190
 # Signs that are never part of a token with letters, as an apostrophe may be.
