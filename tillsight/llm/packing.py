@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from struct import pack
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,9 +47,24 @@ def text_encoder(vocabulary: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
     known: dict[str, bytes] = {"": b""}
     held = 0
 
+    def encode_words(words: list[str]) -> None:
+        for word, coded in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = pack(f"<{len(coded.ids)}I", *coded.ids)
+
+    def encode_stems(stems: list[str]) -> None:
+        """Words of letters, encoded as one text: each ends with the only token of it that marks a word end."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
+        if len(stops) != len(stems):  # letters that the vocabulary's pattern does not know as such
+            return encode_words(stems)
+        coded = ids.tobytes()
+        known.update(zip(stems, map(coded.__getitem__, map(slice, [0, *stops], stops))))
+
     def learn(new: set[str]) -> None:
         nonlocal held
         # Case is ignored, and signs after letters are tokens of their own. Two letters are left out: the lower
@@ -58,10 +74,12 @@ def text_encoder(vocabulary: str):
             stem = w.rstrip(SIGNS)
             if stem.isalpha() and "Σ" not in stem and "İ" not in stem:
                 parts[w] = stem.lower(), w[len(stem):]
-        words = list(new.difference(parts).union(*parts.values()).difference(known))
-        for word, coded in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            ids = coded.ids
-            known[word] = pack(f"<{len(ids)}I", *ids)
+        stems = {stem for stem, _ in parts.values()}.difference(known)
+        if stems:
+            encode_stems(list(stems))
+        others = new.difference(parts).union(signs for _, signs in parts.values()).difference(known)
+        if others:
+            encode_words(list(others))
         for w, (stem, signs) in parts.items():
             known[w] = known[stem] + known[signs] if signs else known[stem]
         held += 4 * sum(map(len, new)) + sum(map(len, map(known.__getitem__, new)))
