@@ -15,6 +15,7 @@ from tillsight.functions.parsing import MIXED_DATE_FORMATS, coerce_quantity, par
 from tillsight.functions.calendar import month_label
 from tillsight.functions.dates import read_any_date
 from tillsight.operators import forecast as fc
+from tillsight.operators import products as pr
 from tillsight.operators import rankings as rk
 from tillsight.operators import trends as tr
 from tillsight.operators.baskets import bought_together
@@ -392,6 +393,21 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return bought_together(current_lines(spark, data_dir))
 
 
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product of all shops, however they spell it."""
+    return pr.product_catalogue(clean_sales(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products moved each shop's revenue in its last month, through units sold or price."""
+    return pr.change_drivers(clean_sales(spark, data_dir))
+
+
+def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, categories and shops that keep rising or falling, and since when."""
+    return pr.trend_alerts(clean_sales(spark, data_dir))
+
+
 def read_any_date_notation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's date in whatever notation its shop uses."""
     lines = distinct_lines(read_table(spark, data_dir, "shop_orders")).select("upload_id", "line_no", "order_date")
