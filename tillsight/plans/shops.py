@@ -26,6 +26,7 @@ from tillsight.operators.insights import business_snapshot, chat_contexts as bui
 from tillsight.operators.insights import current_insights, insight_requests as build_requests, parse_replies
 from tillsight.operators.kpis import kpi_cards
 from tillsight.operators.regional import norm_place
+from tillsight.operators.overlaps import overlapping_uploads as find_overlaps
 from tillsight.operators.revisions import month_revisions
 from tillsight.operators.staging import distinct_lines, rejection_reasons, stage_lines
 from tillsight.plans.sales_tables import clean_sales, current_lines, tables_dir
@@ -138,6 +139,11 @@ def late_upload_report(spark: SparkSession, data_dir: str, grace_days: int = 35)
     ).filter(F.col("late_lines") > 0)
 
 
+def overlapping_uploads(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Pairs of a shop's files that repeat each other's sales, also under other names and after re-uploads."""
+    return find_overlaps(staged_lines(spark, data_dir, with_files=False), read_table(spark, data_dir, "upload_files"), min_share)
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
