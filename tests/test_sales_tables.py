@@ -91,3 +91,11 @@ def test_many_versions_are_brought_together(spark, tables, monkeypatch):
 def test_no_lines_at_all(spark, tables):
     data = tables([], [])
     assert sales(spark, data) == [] and current_lines(spark, data).count() == 0
+
+
+def test_many_small_shops_share_files(spark, tables):
+    shops = range(60)
+    data = tables([line(s, s, 1, "2024-01-05", str(s + 1)) for s in shops], [(s, s, "a.csv") for s in shops])
+    assert sales(spark, data) == [(s, "2024-01", s + 1.0) for s in shops]
+    for rows in (clean_sales(spark, data), current_lines(spark, data)):
+        assert len(rows.inputFiles()) < len(shops) / 2
