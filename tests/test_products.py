@@ -1,6 +1,7 @@
 """Reports on products: small made-up sales with hand-worked results, and a brute-force reading of the kept sales."""
 
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -43,6 +44,15 @@ def test_runs_end_in_the_last_month_of_the_shop(spark):
         (1, "shop", None, "up", 1, "2024-04", 4.0, 7.0)]
 
 
+def test_a_long_series_takes_time_in_proportion(spark):
+    months = [f"{1900 + i // 12}-{i % 12 + 1:02}" for i in range(1200)]
+    sales = [(1, month, "Tea", None, 1.0, float(i)) for i, month in enumerate(months)]
+    started = time.monotonic()
+    assert rows(trend_alerts(spark.createDataFrame(sales, SCHEMA))) == [
+        (1, "product", "tea", "up", 1199, "1900-01", 0.0, 1199.0), (1, "shop", None, "up", 1199, "1900-01", 0.0, 1199.0)]
+    assert time.monotonic() - started < 30
+
+
 @pytest.mark.parametrize("report", [product_catalogue, change_drivers, trend_alerts])
 def test_no_sales_give_no_rows(spark, report):
     assert report(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -84,19 +84,27 @@ def trend_alerts(clean: DataFrame) -> DataFrame:
     known = series.groupBy("shop_id", "kind", "name").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("known"), F.min("month").alias("first"))
     months = F.filter("calendar", lambda m: m >= F.col("first"))
-    whole = join_keys(known, calendar, ["shop_id"]).withColumn("months", months).where("size(months) > 1").withColumn(
-        "revenues", F.transform("months", lambda m: F.coalesce(F.col("known")[m], F.lit(0.0))))
-
-    def move(i: Column) -> Column:
-        """1, 0 or -1: how the revenue went from the month before to month ``i``."""
-        change = F.round(F.get("revenues", i) - F.get("revenues", i - 1), 6)
-        return F.when(F.abs(change) >= SAME_MONEY, F.signum(change)).otherwise(0.0)
-
-    moves = whole.withColumn("moves", F.transform(F.sequence(F.lit(1), F.size("months") - 1), move)).withColumn(
-        "latest", F.element_at("moves", -1)).where("latest <> 0")
-    # The month of the last move of another kind is where the run begins.
-    start = F.coalesce(F.array_max(F.transform("moves", lambda m, i: F.when(m != F.col("latest"), i + 1))), F.lit(0))
-    return moves.withColumn("start", start).select(
-        "shop_id", "kind", "name", F.when(F.col("latest") > 0, "up").otherwise("down").alias("direction"),
-        (F.size("moves") - F.col("start")).alias("steps"), F.get("months", F.col("start")).alias("since"),
-        F.get("revenues", F.col("start")).alias("since_revenue"), F.element_at("revenues", -1).alias("last_revenue"))
+    revenues = F.transform(months, lambda m: F.struct(m.alias("month"), F.coalesce(F.col("known")[m], F.lit(0.0)).alias("revenue")))
+
+    def moves(points: Column) -> Column:
+        """For each month but the first 1, 0 or -1: how the revenue went from the month before."""
+        def move(point: Column, i: Column) -> Column:
+            change = F.round(point["revenue"] - F.get(points, i)["revenue"], 6)
+            return F.when(F.abs(change) >= SAME_MONEY, F.signum(change)).otherwise(0.0)
+
+        return F.transform(F.slice(points, F.lit(2), F.size(points)), move)
+
+    def latest_run(points: Column, moved: Column) -> Column:
+        """The unbroken moves up to the last month; they begin in the month of the last move of another kind."""
+        latest = F.get(moved, F.size(moved) - 1)
+        start = F.coalesce(F.array_max(F.transform(moved, lambda m, i: F.when(m != latest, i + 1))), F.lit(0))
+        return F.transform(F.array(start), lambda at: F.struct(
+            F.when(latest > 0, "up").when(latest < 0, "down").alias("direction"), (F.size(moved) - at).alias("steps"),
+            F.get(points, at)["month"].alias("since"), F.get(points, at)["revenue"].alias("since_revenue"),
+            F.element_at(points, -1)["revenue"].alias("last_revenue")))
+
+    # As variables of a transform, the series and its moves are computed once and not again for every month.
+    runs = F.transform(F.array(revenues), lambda points: F.transform(
+        F.array(moves(points)), lambda moved: latest_run(points, moved))[0])[0]
+    ended = F.filter(runs, lambda run: run["direction"].isNotNull())
+    return join_keys(known, calendar, ["shop_id"]).select("shop_id", "kind", "name", F.inline(ended))
