@@ -42,3 +42,8 @@ def test_numeric_dates_of_a_file_share_the_order_that_reads_more(spark):
     assert [got["month", i] for i in range(3)] == [(False, DT(2024, 1, 13)), (False, DT(2024, 2, 1)), (False, DT(2024, 2, 3))]
     assert [got["tie", i] for i in range(3)] == [(False, DT(2024, 2, 1)), (False, None), (False, DT(2024, 1, 31))]
     assert [got["neither", i] for i in range(2)] == [(None, None), (None, DT(2024, 1, 2))]
+
+
+def test_texts_are_read_once_for_vote_and_result(spark):
+    lines = spark.createDataFrame([("f", "13/01/2024")], "file string, typed string")
+    assert read_any_date(lines, "file", "typed").inputFiles()  # the dates as written, not the texts again

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import strip_ws
+from tillsight.session import materialize
 
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
           "november", "december"]
@@ -38,10 +39,17 @@ def date_parts(text: Column) -> Column:
     return F.split(found, ":")
 
 
+def whole_number(part: Column) -> Column:
+    """A part as a number; an empty one is null without a try, as failing to read a number is slow."""
+    return F.when(part != "", part.try_cast("int"))
+
+
 def existing_date(parts: Column, month: Column, day: Column) -> Column:
     """The date and time of ``parts``, null for one that the calendar does not have."""
-    hour, minute, second = (F.coalesce(parts[i].try_cast("int"), F.lit(0)) for i in (4, 5, 6))
-    return F.try_make_timestamp_ntz(parts[1].try_cast("int"), month, day, hour, minute, second)
+    hour, minute, second = (F.coalesce(whole_number(parts[i]), F.lit(0)) for i in (4, 5, 6))
+    # Impossible numbers are sorted out first, as failing to make a date of them is slow.
+    return F.when(month.between(1, 12) & day.between(1, 31),
+                  F.try_make_timestamp_ntz(parts[1].try_cast("int"), month, day, hour, minute, second))
 
 
 def read_any_date(lines: DataFrame, file_key: str, text: str) -> DataFrame:
@@ -51,12 +59,16 @@ def read_any_date(lines: DataFrame, file_key: str, text: str) -> DataFrame:
     lines as existing dates, month first if both read as many. ``day_first`` is null where neither reads any.
     """
     parts = F.col("_parts")
-    kind, one, two = parts[0], parts[2].try_cast("int"), parts[3].try_cast("int")
+    kind, two = parts[0], whole_number(parts[3])
+    one = F.when(kind != "named", whole_number(parts[2]))
     month_name = F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), F.lower(F.substring(parts[2], 1, 3))).cast("int")
     read = lines.withColumn("_parts", date_parts(strip_ws(F.col(text)))).withColumns({
         "_month_first": existing_date(parts, one, two),
         "_day_first": F.when(kind == "numeric", existing_date(parts, two, one)),
         "_named": F.when(kind == "named", existing_date(parts, month_name, two))})
+    # Written once, as both the vote of a file and its lines need what was read.
+    read = materialize(read.withColumn("_kind", kind).drop("_parts"))
+    kind = F.col("_kind")
     votes = read.where(kind == "numeric").groupBy(F.col(file_key).alias("_file")).agg(
         F.count("_day_first").alias("d"), F.count("_month_first").alias("m"))
     votes = votes.select("_file", F.when((F.col("d") > 0) | (F.col("m") > 0), F.col("d") > F.col("m")).alias("day_first"))
