@@ -1,12 +1,10 @@
 """Remove lines that repeat across documents, also with small changes, by MinHash.
 
-All steps are DataFrame expressions. A line's signature is drawn from its character shingles: of
-those that start at a word (or at any letter of a script without blanks) the smallest hashes are
-kept, and every pair of them is a band. Lines with few word starts draw on all their shingles, and
-every three of the smallest hashes are a band. Lines that share a band are candidates; they are linked if
-the exact Jaccard similarity of all their character shingles is high enough. Short lines have too
+A line's signature is drawn from all its character shingles: the smallest value of each of several hashes, of
+which every few together are a band. Lines that share a band are candidates; they are linked if
+the exact Jaccard similarity of their character shingles is high enough. Short lines have too
 few shingles to draw from. A change inside one leaves less than 0.8 alike, so similar ones differ
-at their ends only, and every part that such a line may share is a band. Of every connected component
+at their ends only, and what they share holds one of the parts that are their bands. Of every connected component
 of lines one occurrence stays.
 
 Unlike lines that quote the same passage share bands too. Lines of one band that a comparison with its first line did
@@ -16,130 +14,215 @@ do, as they differ in few shingles; a common passage is not among the rarest of
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-from operator import add
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
 from tillsight.session import materialize, state_dir
+from tillsight.tasks import ship_with_tasks
 
-# Twelve characters from the start of a word, or from any Chinese, Japanese, Korean or Thai letter; then on to the next start.
-ANCHORED = r"(?=(\S(?s:.{11})))\S[^ \t฀-๿぀-ヿ㐀-鿿가-힯]*+[ \t]*+"
+ship_with_tasks(__name__)
 
-SKETCH = 24  # shingles of a line whose frequency is looked up
+BANDS, ROWS = 10, 5  # bands of a signature and hashes in each
 
-WORDS = 8  # 64-bit words in the bitmap of a shingle set
+APART = 11  # bits by which the sketches of similar lines may differ
 
+CROWDED = 100  # lines of a band from which on only those with a common rare shingle are compared
 
-def combined(hashes: Column, smallest: int, size: int) -> Column:
-    """A key for each ``size`` of the ``smallest`` hashes; null where there are fewer."""
-    def keys(least: Column) -> Column:
-        return F.array(*[F.when(F.get(least, F.lit(some[-1])).isNotNull(), F.xxhash64(*[F.get(least, F.lit(i)) for i in some]))
-                         for some in combinations(range(smallest), size)])
+SKETCH = 48  # shingles of a line whose frequency is looked up
 
-    # As the variable of a transform, the sorted hashes are computed once for all keys.
-    return F.transform(F.array(F.slice(F.sort_array(hashes), 1, smallest)), keys)[0]
+BLOCK = 1 << 18  # characters that are worked on at once
 
+FACTOR = 0x9E3779B97F4A7C15  # odd, so that multiplying by it loses nothing
 
-def word_starts(line: Column) -> Column:
-    """Hashes of the distinct shingles at word starts."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(ANCHORED), F.lit(1)), lambda s: F.xxhash64(s)))
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over all others."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
-def has_few(starts: Column, line: Column, smallest: int = 4) -> Column:
-    return 16 * F.size(starts) < F.greatest(F.length(line), F.lit(16 * smallest))
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    x = np.sort(x)
+    return x[np.concatenate(([True], x[1:] != x[:-1]))] if len(x) else x
 
-def bands(line: Column, smallest: int = 4) -> Column:
-    """A key for each pair of the line's ``smallest`` hashes of shingles at word starts; null where it has fewer.
 
-    A line with few word starts for its length (minified code, an address, a script without blanks)
-    has further keys, drawn from all its shingles.
-    """
-    def keys(hashes: Column) -> Column:
-        return F.when(has_few(hashes, line, smallest), F.concat(combined(hashes, smallest, 2), combined(shingles(line, 8), 6, 3))).otherwise(
-            combined(hashes, smallest, 2))
+def characters(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
-    return F.transform(F.array(word_starts(line)), keys)[0]
 
+def blocks(sizes: list[int], most: int = 1 << 14) -> Iterator[slice]:
+    """Runs of at most ``most`` items and, if they are not single, about ``BLOCK`` characters."""
+    first = total = 0
+    for i, size in enumerate(sizes):
+        if i > first and (total + size > BLOCK or i - first == most):
+            yield slice(first, i)
+            first, total = i, 0
+        total += size
+    if first < len(sizes):
+        yield slice(first, len(sizes))
 
-def shared_parts(line: Column, similarity: float, width: int) -> Column:
-    """Keys of all parts of a short line that can be what a similar line shares with it."""
-    def parts(n: Column) -> Column:  # of the line's characters
-        spare = F.floor((n - width + 1) * (1 - similarity) + 1e-6).cast("int")
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(spare, F.lit(0))), lambda less: F.transform(
-            F.sequence(F.lit(0), less), lambda at: F.xxhash64(F.substring(line, at + 1, n - less)))))
 
-    return F.transform(F.array(F.length(line)), parts)[0]
+def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all character shingles, text after text, and how many each has; a shorter text is one shingle."""
+    texts = [t if len(t) >= width else t.ljust(width) for t in texts]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    chars = characters(texts)
+    n = len(chars) - width + 1
+    hashes = np.zeros(n, np.uint64)
+    for i in range(width):
+        hashes = (hashes + chars[i:i + n]) * np.uint64(FACTOR)
+    inside = np.ones(n, bool)
+    inside[(np.cumsum(lengths)[:-1, None] - np.arange(1, width)).ravel()] = False
+    return mixed(hashes[inside]), lengths - width + 1
 
 
-def shingles(line: Column, width: int) -> Column:
-    """Hashes of all distinct character shingles; a shorter line is one shingle."""
-    every = F.regexp_extract_all(F.rpad(line, F.greatest(F.length(line), F.lit(width)), F.lit(" ")),
-                                 F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(every, lambda s: F.xxhash64(s)))
+def key_function(keys: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Callable[[Column], Column]:
+    """A column function from a text to an array of keys, empty for null.
 
+    ``keys`` returns those of a list of texts one after the other, and how many each has.
+    """
+    @F.arrow_udf(returnType="array<bigint>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            counts = np.zeros(len(batch), np.int64)
+            known = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))
+            texts = batch.drop_null().to_pylist()
+            found = [np.zeros(0, np.uint64)]
+            for block in blocks([len(t) for t in texts]):
+                values, counts[known[block]] = keys(texts[block])
+                found.append(values)
+            ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+
+    return run.asNondeterministic()
+
+
+def signature(line: Column, width: int = 5) -> Column:
+    """The line's sketch and then its bands, all even, both from the smallest values of some hashes over its shingles.
+
+    A band is a key of a few of these values. The sketch has one bit of each.
+    """
+    def keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = shingles(texts, width)
+        starts = np.cumsum(counts) - counts
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(BANDS, ROWS) | np.uint32(1)
+        product = np.empty_like(short)
+        out = np.zeros((len(texts), 1 + BANDS), np.uint64)
+        for band in range(BANDS):
+            key = np.full(len(texts), band, np.uint64)
+            for factor in factors[band]:
+                least = np.minimum.reduceat(np.multiply(short, factor, out=product), starts).astype(np.uint64)
+                out[:, 0] = out[:, 0] << np.uint64(1) | least & np.uint64(1)
+                key = mixed(key + least)
+            out[:, 1 + band] = key & ~np.uint64(1)
+        return out.ravel(), np.full(len(texts), 1 + BANDS)
 
-def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """A written table of few columns, to be broadcast only up to ``rows`` rows and else shuffled."""
-    return F.broadcast(table) if table.count() <= rows else table
+    return key_function(keys)(line)
 
 
-def set_summary(hashes: Column) -> Column:
-    """The size ``n`` of a set of hashes and its bitmap: 512 bits, of which every hash sets one."""
-    def word(of: Column, w: int) -> Column:
-        mine = F.filter(of, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(WORDS - 1)) == w)
-        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
+def bands(line: Column, width: int = 5) -> Column:
+    return F.slice(signature(line, width), 2, BANDS)
 
-    return F.transform(F.array(hashes), lambda of: F.struct(F.size(of).alias("n"), *[
-        word(of, w).alias(f"w{w}") for w in range(WORDS)]))[0]
 
+def may_be_similar(one: Column, other: Column) -> Column:
+    """Whether so many bits of two sketches agree as do in all but some 3 of 1000 pairs of similarity 0.8."""
+    return F.bit_count(one.bitwiseXOR(other)) <= APART
 
-def most_shared(one: Column, other: Column) -> Column:
-    """No two sets with these summaries share more: a bit that one alone has is of an element it has alone."""
-    def left(x: Column, y: Column) -> Column:
-        return x["n"] - reduce(add, [F.bit_count(x[f"w{w}"].bitwiseAND(F.bitwise_not(y[f"w{w}"]))) for w in range(WORDS)])
 
-    return F.least(left(one, other), left(other, one))
+def part_length(shared: np.ndarray | int) -> np.ndarray | int:
+    """The length of the parts by which lines are found that share so many characters in a row."""
+    return shared - shared % np.where(shared <= 16, 1, np.where(shared <= 32, 2, 4))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The candidate ``pairs`` (a, b) of lines whose shingle sets reach the Jaccard ``similarity``.
+def shared_parts(line: Column, similarity: float, width: int, min_chars: int = 40) -> Column:
+    """Keys, all odd, of parts of a short line, among them one of whatever a similar line can share with it.
 
-    Pairs whose summaries rule that out are left before their texts are fetched.
+    Of two similar lines one has less than ``min_chars`` characters.
     """
-    def side(column: str, name: str) -> DataFrame:
-        return texts.select(F.col("line_id").alias(name), F.col(column).alias(f"{name}_{column}"))
+    def keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        longest = int(lengths.max())
+        chars = np.zeros((len(texts), longest), np.uint64)
+        chars[np.arange(longest) < lengths[:, None]] = characters(texts) + np.uint64(1)
+        powers, inverses = (np.cumprod(np.full(longest + 1, x, np.uint64)) for x in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+        sums = np.zeros((len(texts), longest + 1), np.uint64)
+        np.cumsum(chars * powers[:longest], axis=1, out=sums[:, 1:])
+        spare = np.floor((lengths - width + 1) * (1 - similarity) + 1e-6).astype(np.int64)
+        least = part_length(lengths - np.maximum(spare, 0))
+        rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for size in np.unique(part_length(np.arange(min(longest + 1, min_chars)))):
+            wide = np.flatnonzero((least <= size) & (size <= lengths))
+            at = 0
+            while len(wide):
+                rows.append(wide)
+                found.append((sums[wide, at + size] - sums[wide, at]) * inverses[at])  # the same wherever the part stands
+                at += 1
+                wide = wide[at + size <= lengths[wide]]
+        rows = np.concatenate(rows)
+        return (np.concatenate(found) | np.uint64(1))[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(texts))
+
+    return key_function(keys)(line)
+
+
+def smallest_shingles(line: Column, width: int = 5) -> Column:
+    """Hashes of at most ``SKETCH`` distinct shingles, the same ones in any line that has them, but for the largest."""
+    def keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = shingles(texts, width)
+        of = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
+        every = distinct(of << np.uint64(48) | hashes >> np.uint64(16))
+        of = (every >> np.uint64(48)).astype(np.int64)
+        sizes = np.bincount(of, minlength=len(texts))
+        first = np.arange(len(every)) - (np.cumsum(sizes) - sizes)[of] < SKETCH
+        return every[first] & np.uint64((1 << 48) - 1), np.minimum(sizes, SKETCH)
+
+    return key_function(keys)(line)
+
+
+def similarities(one: list[str], other: list[str], width: int) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of each pair of texts."""
+    sides = []
+    for side, texts in enumerate((one, other)):
+        hashes, counts = shingles(texts, width)
+        of = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
+        sides.append(of << np.uint64(48) | hashes >> np.uint64(17) << np.uint64(1) | np.uint64(side))
+    both = distinct(np.concatenate(sides))  # a shingle of both sides stands there twice, with last bits 0 and 1
+    shared = np.bincount((both[1:][both[1:] >> np.uint64(1) == both[:-1] >> np.uint64(1)] >> np.uint64(48)).astype(np.int64),
+                         minlength=len(one))
+    return shared / (np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=len(one)) - shared)
 
-    def enough(shared: Column, one: Column, other: Column) -> Column:
-        return shared >= similarity * (one + other - shared)
 
-    def alike(sets: Column) -> Column:
-        return enough(F.size(F.array_intersect(sets["a"], sets["b"])), F.size(sets["a"]), F.size(sets["b"]))
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A written table of few columns, to be broadcast only up to ``rows`` rows and else shuffled."""
+    return F.broadcast(table) if table.count() <= rows else table
 
-    one, other = F.col("a_summary"), F.col("b_summary")
-    possible = (pairs.join(side("summary", "a"), "a").join(side("summary", "b"), "b")
-                .where(enough(most_shared(one, other), one["n"], other["n"])).select("a", "b"))
-    both = F.struct(shingles(F.col("a_line"), width).alias("a"), shingles(F.col("b_line"), width).alias("b"))
-    return (materialize(possible).join(side("line", "a"), "a").join(side("line", "b"), "b")
-            .where(F.transform(F.array(both), alike)[0]).select("a", "b"))
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
+    """The candidate ``pairs`` (a, b) of lines whose shingle sets reach the Jaccard ``similarity``."""
+    @F.arrow_udf(returnType="boolean")
+    def alike(one: pa.Array, other: pa.Array) -> pa.Array:
+        one, other = one.to_pylist(), other.to_pylist()
+        found = [similarities(one[block], other[block], width) >= similarity - 1e-9
+                 for block in blocks([len(a) + len(b) for a, b in zip(one, other)])]
+        return pa.array(np.concatenate([np.zeros(0, bool), *found]))
 
-def rare_shingles(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
+    one, other = (texts.select(F.col("line_id").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").where(alike("a_line", "b_line")).select("a", "b")
+
+
+def rare_shingles(texts: DataFrame, similarity: float = 0.75) -> DataFrame:
     """(line_id, rare): those of each line's rarest shingles that other lines of ``texts`` have too.
 
     Of two lines that share the given part of their shingles, one is among the rarest of both: each takes as many as
     such a pair may differ in, and one more.
     """
-    def sketch(starts: Column) -> Column:
-        every = F.when(has_few(starts, F.col("line")), shingles(F.col("line"), 8)).otherwise(starts)
-        return F.slice(F.sort_array(every), 1, SKETCH)
-
-    sketches = texts.select("line_id", F.transform(F.array(word_starts(F.col("line"))), sketch)[0].alias("all"))
+    sketches = texts.select("line_id", smallest_shingles(F.col("line")).alias("all"))
     single = materialize(sketches.select("line_id", F.size("all").alias("size"), F.explode("all").alias("shingle")))
     counts = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     known = single.join(counts, "shingle").groupBy("line_id", "size").agg(
@@ -152,32 +235,43 @@ def rare_shingles(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
 def repeated_lines(signed: DataFrame, lines: DataFrame, similarity: float, width: int) -> DataFrame:
     """(line_id, component) of distinct lines with a near one.
 
-    ``signed`` has line_id and bands of every line, ``lines`` has line_id and line; both may repeat.
+    ``signed`` has line_id, sketch and bands of every line, ``lines`` has line_id and line; both may repeat.
+    Short lines, whose bands are odd, are compared whatever their sketches are.
     """
-    keyed = signed.select("line_id", F.explode("bands").alias("band")).where("band is not null")
+    keyed = signed.select("line_id", "sketch", F.explode("bands").alias("band"))
     shared = materialize(keyed.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last"))
                          .where("a <> last").drop("last"))
     members = materialize(keyed.join(broadcast_if_small(shared), "band").distinct())
-    needed = materialize(members.select("line_id").distinct())
-    texts = materialize(lines.join(broadcast_if_small(needed), "line_id", "left_semi").dropDuplicates(["line_id"])
-                        .withColumn("summary", set_summary(shingles(F.col("line"), width))))
+    near = (F.col("band") % 2 != 0) | may_be_similar(F.col("a_sketch"), F.col("b_sketch"))
     # First every line with the first of its band: that unites large groups without comparing all their pairs.
-    firsts = members.where("line_id <> a").select("a", F.col("line_id").alias("b")).distinct()
+    first = members.where("line_id = a").select("band", F.col("sketch").alias("a_sketch"))
+    firsts = materialize(members.where("line_id <> a").withColumnsRenamed({"line_id": "b", "sketch": "b_sketch"})
+                         .join(first, "band").where(near).select("a", "b").distinct())
+    # Only these are read again: lines like their band's first, and those of bands that may hold further groups.
+    larger = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 2")
+    needed = materialize(firsts.select(F.explode(F.array("a", "b")).alias("line_id")).union(
+        members.where("line_id <> a").join(larger, "band", "left_semi").select("line_id")).distinct())
+    texts = materialize(lines.join(broadcast_if_small(needed), "line_id", "left_semi").dropDuplicates(["line_id"]))
     links = materialize(similar_pairs(firsts, texts, similarity, width))
     groups = materialize(connected_components(links))
     # Then whatever shares a band and is still apart.
     placed = materialize(members.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left")
-                         .select("band", "line_id", "a", F.coalesce("component", "line_id").alias("component")))
+                         .withColumn("component", F.coalesce("component", "line_id")))
     open_bands = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                            F.max("component").alias("high")).where("n > 2 and low <> high").select("band")
-    apart = materialize(placed.where("line_id <> a").join(open_bands, "band", "left_semi"))
-    rare = rare_shingles(texts.join(apart.select("line_id").distinct(), "line_id", "left_semi"))
-    # Bands of short lines are odd; those who share one share nearly all they have.
-    shingle = F.when(F.col("band") % 2 != 0, F.array(F.lit(0).cast("long"))).otherwise(F.col("rare"))
-    apart = materialize(apart.join(rare, "line_id", "left").select("band", "line_id", "component", F.explode(shingle).alias("rare")))
-    left, right = (apart.select("band", "rare", F.col("line_id").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
-    rest = left.join(right, ["band", "rare"]).where("a < b and a_component <> b_component").select("a", "b").distinct()
-    more = materialize(similar_pairs(rest, texts, similarity, width))
+                                            F.max("component").alias("high")).where("n > 2 and low <> high").select("band", "n")
+    apart = materialize(placed.where("line_id <> a").join(open_bands, "band").drop("a"))
+
+    def pairs(rows: DataFrame, by: list[str]) -> DataFrame:
+        one, other = (rows.select(*by, F.col("line_id").alias(x), F.col("sketch").alias(f"{x}_sketch"),
+                                  F.col("component").alias(f"{x}_component")) for x in "ab")
+        return one.join(other, by).where("a < b and a_component <> b_component").where(near).select("a", "b")
+
+    rest = pairs(apart.where(F.col("n") < CROWDED), ["band"])
+    crowded = apart.where(F.col("n") >= CROWDED)
+    if not crowded.isEmpty():
+        rare = rare_shingles(texts.join(crowded.select("line_id").distinct(), "line_id", "left_semi"))
+        rest = rest.union(pairs(materialize(crowded.join(rare, "line_id").withColumn("rare", F.explode("rare"))), ["band", "rare"]))
+    more = materialize(similar_pairs(materialize(rest.distinct()), texts, similarity, width))
     if more.isEmpty():
         return groups.withColumnRenamed("node", "line_id")
     return materialize(connected_components(links.union(more))).withColumnRenamed("node", "line_id")
@@ -196,16 +290,18 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
     """
     spark = docs.sparkSession
     document = F.xxhash64(F.col(id_column), F.col(text_column))
-    numbered = docs.select(document.alias("document"), F.posexplode(F.split(text_column, "\n")).alias("place", "line"))
+    # Named first, so that both are computed once a document and not again for every line.
+    numbered = docs.select(document.alias("document"), F.split(text_column, "\n").alias("lines")).select(
+        "document", F.posexplode("lines").alias("place", "line"))
     length = F.length("line")
     lines = numbered.where((length >= min_chars) | F.col("line").rlike(r"\p{L}")).withColumn("line_id", F.xxhash64("line"))
     folder = state_dir(spark, "lines")
     # Lines somewhat longer than short ones have both kinds of bands, as they can be similar to either.
-    parts = F.when(length * similarity < min_chars, shared_parts(F.col("line"), similarity, width))
-    parts = F.transform(parts, lambda key: key.bitwiseOR(1))
-    long_keys = F.transform(bands(F.col("line")), lambda key: key.bitwiseAND(-2))
-    keys = F.when(length < min_chars, parts).otherwise(F.concat(long_keys, F.coalesce(parts, F.array())))
-    lines.select("line_id", "document", "place", keys.alias("bands")).write.parquet(folder)
+    signatures = signature(F.when(length >= min_chars, F.col("line")), width)
+    parts = shared_parts(F.when(length * similarity < min_chars, F.col("line")), similarity, width, min_chars)
+    lines.select("line_id", "document", "place", signatures.alias("signature"), parts.alias("parts")).select(
+        "line_id", "document", "place", F.get("signature", F.lit(0)).alias("sketch"),
+        F.concat(F.slice("signature", 2, BANDS), "parts").alias("bands")).write.parquet(folder)
     signed = spark.read.parquet(folder)
     groups = repeated_lines(signed, lines.select("line_id", "line"), similarity, width)
     # Document and place as one number, so that the first occurrence is a plain minimum.
