@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tillsight.operators.cleaning import distinct_sales
 from tillsight.plans import sales_tables
 from tillsight.plans.sales_tables import clean_sales, current_lines, refresh_sales
 from tillsight.sources.versions import latest_version
@@ -99,3 +100,19 @@ def test_many_small_shops_share_files(spark, tables):
     assert sales(spark, data) == [(s, "2024-01", s + 1.0) for s in shops]
     for rows in (clean_sales(spark, data), current_lines(spark, data)):
         assert len(rows.inputFiles()) < len(shops) / 2
+
+
+def spread_first(rows):
+    """Whether rows are shuffled before any step looks for copies among them."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return 0 <= plan.rfind("Aggregate") < plan.find("Exchange")
+
+
+def test_repeated_sales_are_sought_after_one_shuffle(spark):
+    """Null values are equal to each other."""
+    rows = [(1, bill, None, product, None, 1.0, "5", 5.0, None) for bill, product in (
+        ("b1", "Tea"), ("b1", "Tea"), ("b1", "Rice"), (None, "Tea"), (None, "Tea"))]
+    sales = distinct_sales(spark.createDataFrame(rows, "shop_id long, bill_no string, order_ts timestamp_ntz, product string, "
+                                                 "category string, quantity double, unit_price string, revenue double, store string"))
+    assert spread_first(sales)
+    assert sales.count() == 3
