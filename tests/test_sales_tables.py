@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tillsight.operators.cleaning import distinct_sales
+from tillsight.operators.staging import distinct_lines
 from tillsight.plans import sales_tables
 from tillsight.plans.sales_tables import clean_sales, current_lines, refresh_sales
 from tillsight.sources.versions import latest_version
@@ -108,6 +109,13 @@ def spread_first(rows):
     return 0 <= plan.rfind("Aggregate") < plan.find("Exchange")
 
 
+def test_copies_of_lines_are_sought_after_one_shuffle(spark):
+    rows = [line(1, 1, n, "2024-05-01", "5") for n in (1, 2, 2, 3)]
+    lines = distinct_lines(spark.createDataFrame(rows, ORDERS))
+    assert spread_first(lines)
+    assert sorted(r.line_no for r in lines.collect()) == [1, 2, 3]
+
+
 def test_repeated_sales_are_sought_after_one_shuffle(spark):
     """Null values are equal to each other."""
     rows = [(1, bill, None, product, None, 1.0, "5", 5.0, None) for bill, product in (
