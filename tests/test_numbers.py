@@ -39,6 +39,13 @@ def test_exported_text_keeps_its_blanks(spark, tmp_path):
     assert {r[0] for r in back.collect()} == {"Tea ", " 'x' \"y\""}
 
 
+def test_exported_rows_are_in_order_of_value(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", 10.0), (1, "b", 9.0), (1, "c", 100.0)], "shop_id long, product string, revenue double")
+    export_csv(rows.coalesce(1), str(tmp_path / "out"), order="revenue")
+    files = sorted((tmp_path / "out" / "shop_id=1").glob("*.csv"))
+    assert [line for f in files for line in f.read_text().splitlines()[1:]] == ["b,9", "a,10", "c,100"]
+
+
 def test_workbook_numbers_are_plain_and_times_are_no_dates():
     assert [number_text(x) for x in ("2.0", "0.1", "1e-05", "1e16", "0.30000000000000004")] == [
         "2", "0.1", "0.00001", "10000000000000000", "0.30000000000000004"]

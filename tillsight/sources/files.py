@@ -16,7 +16,7 @@ BOM = "﻿"
 def decimal_text(c: Column) -> Column:
     """A number as plain decimal text without trailing zeros ('1234.5', '3'); one that 20 digits before
     and 18 after the point cannot hold keeps its exponent, so that every number reads back as it was."""
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    plain = F.rtrim(F.rtrim(c.try_cast("decimal(38,18)").cast("string"), F.lit("0")), F.lit("."))
     return F.when(plain.try_cast("double") == c.cast("double"), plain).otherwise(c.cast("string"))
 
 
@@ -41,13 +41,12 @@ def export_csv(df: DataFrame, path: str, by: str = "shop_id", order: str = "orde
     first header name.
 
     Range partitioning on (by, order) spreads a very large shop over several ordered files
-    instead of one task, and files of a folder read in name order keep the row order.
+    instead of one task, and files of a folder read in name order keep the row order. Values become text after
+    that, once, as the search for the ranges reads all rows too.
     """
-    text = as_text(df, keep=[by])
+    text = as_text(df.repartitionByRange(by, order).sortWithinPartitions(by, order), keep=[by])
     first = [c for c in text.columns if c != by][0]
-    text = text.withColumnRenamed(first, BOM + first)
-    sort_cols = [by, order if order != first else BOM + first]
-    (text.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    (text.withColumnRenamed(first, BOM + first)
      .write.partitionBy(by).option("header", True).option("escape", '"').option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .mode("errorifexists").csv(path))
