@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tillsight.operators.cleaning import distinct_sales
-from tillsight.operators.staging import distinct_lines
+from tillsight.operators.staging import distinct_lines, stage_lines
 from tillsight.plans import sales_tables
 from tillsight.plans.sales_tables import clean_sales, current_lines, refresh_sales
 from tillsight.sources.versions import latest_version
@@ -124,3 +124,10 @@ def test_repeated_sales_are_sought_after_one_shuffle(spark):
                                                  "category string, quantity double, unit_price string, revenue double, store string"))
     assert spread_first(sales)
     assert sales.count() == 3
+
+
+def test_cells_are_read_before_lines_are_joined(spark):
+    staged = stage_lines(spark.createDataFrame([line(1, 1, 1, " 2024-05-01 ", "Rs 5")], ORDERS))
+    joins = staged._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "Join" in joins and "regexp_replace" not in joins
+    assert [(r.order_ts, r.quantity, r.revenue, r.raw_date) for r in staged.collect()] == [(T, 1.0, 5.0, " 2024-05-01 ")]
