@@ -131,3 +131,16 @@ def test_cells_are_read_before_lines_are_joined(spark):
     joins = staged._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
     assert "Join" in joins and "regexp_replace" not in joins
     assert [(r.order_ts, r.quantity, r.revenue, r.raw_date) for r in staged.collect()] == [(T, 1.0, 5.0, " 2024-05-01 ")]
+
+
+def test_sales_of_a_shop_stay_together(spark):
+    small = "spark.sql.adaptive.coalescePartitions.enabled"  # so few rows would all come to one task
+    spark.conf.set(small, "false")
+    rows = [(n % 40, str(n), T, "Tea", "Drinks", 1.0, "5", 5.0, "Main") for n in range(4000)]
+    sales = spark.createDataFrame(rows, "shop_id long, bill_no string, order_ts timestamp_ntz, product string, category string, "
+                                  "quantity double, unit_price string, revenue double, store string")
+    try:
+        held = distinct_sales(sales).rdd.mapPartitionsWithIndex(lambda task, rows: [(task, r["shop_id"]) for r in rows]).collect()
+    finally:
+        spark.conf.unset(small)
+    assert len(held) == 4000 and len(set(held)) < 2 * 40
