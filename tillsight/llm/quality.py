@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.lines import broadcast_if_small
-from tillsight.llm.texts import text_function
+from tillsight.llm.texts import pieces, text_function
 from tillsight.session import materialize
 from tillsight.tasks import ship_with_tasks
 
@@ -115,8 +115,10 @@ def confident_products(unlabelled: DataFrame, fitted: list[np.ndarray], low: flo
     These are the shares ``low`` and ``high`` of all rows with the lowest and highest values. None without rows.
     """
     @F.arrow_udf(returnType="struct<v0:double,v1:double>")
-    def both(content: pa.Array, metadata: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(matrix(x) @ w) for x, w in zip((content, metadata), fitted)], ["v0", "v1"])
+    def both(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for views in pieces(*batch):
+                yield pa.StructArray.from_arrays([pa.array(matrix(x) @ w) for x, w in zip(views, fitted)], ["v0", "v1"])
 
     valued = unlabelled.select(both.asNondeterministic()("_content", "_metadata").alias("v")).select("v.*")
     edges = valued.agg(*[F.percentile_approx(v, [low, 1 - high], 10000) for v in ("v0", "v1")]).first()
@@ -126,8 +128,7 @@ def confident_products(unlabelled: DataFrame, fitted: list[np.ndarray], low: flo
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((2, len(w), len(w)), np.float32) for w in fitted]
-        for batch in batches:
-            views = [matrix(x) for x in batch.columns]
+        for views in ([matrix(x) for x in rows] for batch in batches for rows in pieces(*batch.columns)):
             for view, (bottom, top) in enumerate(edges):
                 value = views[view] @ fitted[view]
                 sums[1 - view] += products(views[1 - view], (value <= bottom) & (value < top), (value >= top) & (value > bottom))
@@ -180,15 +181,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], s
     known = materialize(labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("_id")).agg(
         F.max(label_column).alias("_label")))
     chosen = [known.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id").limit(sample) for y in (0, 1)]
-    content = text_function(lambda: lambda texts: [content_features(t).astype(np.float16).tobytes() for t in texts], "x binary")
 
-    @F.arrow_udf(returnType="binary")
-    def metadata_vectors(rows: pa.Array) -> pa.Array:
-        return pa.array([metadata_features((r["categories"], r["measures"])).astype(np.float16).tobytes()
-                         for r in rows.to_pylist()], pa.binary())
+    # One function for both views: each function in use has Python processes of its own.
+    @F.arrow_udf(returnType="struct<_content:binary,_metadata:binary>")
+    def features(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts, rows in pieces(*batch):
+                views = ([content_features(t or "") for t in texts.to_pylist()],
+                         [metadata_features((r["categories"], r["measures"])) for r in rows.to_pylist()])
+                yield pa.StructArray.from_arrays(
+                    [pa.array([x.astype(np.float16).tobytes() for x in view], pa.binary()) for view in views], ["_content", "_metadata"])
 
     def vectors(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.select("_id", *more, content("_text").alias("_content"), metadata_vectors("_meta").alias("_metadata"))
+        return rows.select("_id", *more, features.asNondeterministic()("_text", "_meta").alias("_views")).select(
+            "_id", *more, "_views.*")
 
     pages = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"), meta.alias("_meta"))
     # At most twice the sample's rows, as short vectors; more only where ids repeat.

@@ -14,6 +14,14 @@ from tillsight.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+AT_ONCE = 1024  # rows that are worked on together, so that memory doesn't follow the size of Spark's batches
+
+
+def pieces(*columns: pa.Array, rows: int = AT_ONCE) -> Iterator[tuple[pa.Array, ...]]:
+    """The rows of equally long columns, at most ``rows`` at a time."""
+    for at in range(0, len(columns[0]), rows):
+        yield tuple(c.slice(at, rows) for c in columns)
+
 
 def text_function(start: Callable[[], Callable[[list[str]], list]], result: str) -> Callable[[Column | str], Column]:
     """A column function of a text column.
@@ -31,6 +39,7 @@ def text_function(start: Callable[[], Callable[[list[str]], list]], result: str)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         each = start()
         for batch in batches:
-            yield pa.array(each([x or "" for x in batch.to_pylist()]), type=arrow)
+            for texts, in pieces(batch):
+                yield pa.array(each([x or "" for x in texts.to_pylist()]), type=arrow)
 
     return run.asNondeterministic()
