@@ -1,5 +1,8 @@
 """Sums, shares, exported numbers and cells at the edges of their types."""
 
+import random
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from tillsight.functions.aggregates import money_sum
@@ -7,6 +10,7 @@ from tillsight.operators.approx import frequent_items
 from tillsight.operators.cells import sales_cells
 from tillsight.operators.insights import business_snapshot, snapshot_json
 from tillsight.operators.rankings import product_vs_all, top_product_share
+from tillsight.operators.staging import distinct_lines
 from tillsight.operators.trends import store_month_revenue
 from tillsight.sources.files import decimal_text, export_csv
 from tillsight.sources.workbook import BUILTIN_DATE_FORMATS, number_text
@@ -63,3 +67,24 @@ def test_top_items_are_complete_when_all_are_equally_frequent(spark):
     table = spark.createDataFrame([(f"p{i % 300:03}",) for i in range(900)] + [("p007",), (None,)], "product string")
     got = [tuple(r) for r in frequent_items(table, "product", 20).collect()]
     assert got == [(1, "p007", 4)] + [(i + 2, f"p{i + (i > 6):03}", 3) for i in range(19)]
+
+
+def test_money_sums_equal_exact_sums(spark):
+    """Refunds, fractions of a cent, and sums beyond what a double can count in millionths."""
+    chance = random.Random(3)
+    groups = {"small": 1e3, "large": 1e9, "huge": 1e13}
+    rows = [(k, round(chance.uniform(-0.2, 1) * size, chance.choice([0, 1, 2, 6 if size < 1e9 else 2])))
+            for k, size in groups.items() for _ in range(500)]
+    table = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    want = {k: float(sum(Decimal(str(v)) for g, v in rows if g == k)) for k in groups}
+    assert dict(table.groupBy("k").agg(money_sum("v")).collect()) == want
+    plan = table.groupBy("k").agg(money_sum("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_sum(try_cast" not in plan and "as decimal(28,6)" not in plan  # no decimal is made for each amount
+
+
+def test_copies_of_a_line_are_dropped_without_grouping_columns(spark):
+    rows = [(u, n, f"{u}-{n}") for u in (1, 2, None) for n in (1, 2, 3, None)]
+    table = spark.createDataFrame(rows * 3 + rows[:5], "upload_id long, line_no long, product string")
+    lines = distinct_lines(table)
+    assert sorted(map(str, map(tuple, lines.collect()))) == sorted(map(str, rows))
+    assert "Aggregate" not in lines._jdf.queryExecution().executedPlan().toString()

@@ -21,7 +21,7 @@ SAME_MONEY = 0.005
 
 def norm_name(c: Column) -> Column:
     """A name in lower case with single blanks; null for a blank one."""
-    return F.nullif(F.lower(F.regexp_replace(strip_ws(c), r"\s+", " ")), F.lit(""))
+    return F.nullif(F.lower(F.trim(F.regexp_replace(c, r"\s+", " "))), F.lit(""))
 
 
 def product_catalogue(clean: DataFrame) -> DataFrame:
