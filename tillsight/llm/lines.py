@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
+from tillsight.llm.texts import pieces
 from tillsight.session import materialize, state_dir
 from tillsight.tasks import ship_with_tasks
 
@@ -82,29 +83,38 @@ def shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(hashes[inside]), lengths - width + 1
 
 
-def key_function(keys: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Callable[[Column], Column]:
-    """A column function from a text to an array of keys, empty for null.
+Keys = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]  # keys of texts one after the other, and how many each has
 
-    ``keys`` returns those of a list of texts one after the other, and how many each has.
+
+def key_lists(texts: pa.Array, keys: Keys) -> pa.Array:
+    """An array of keys for each text, empty for null."""
+    counts = np.zeros(len(texts), np.int64)
+    known = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
+    texts = texts.drop_null().to_pylist()
+    found = [np.zeros(0, np.uint64)]
+    for block in blocks([len(t) for t in texts]):
+        values, counts[known[block]] = keys(texts[block])
+        found.append(values)
+    ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+
+
+def key_function(**kinds: Keys) -> Callable[..., Column]:
+    """A column function from one text for each of ``kinds`` to a struct of their arrays of keys.
+
+    One function finds all kinds, because each function in use has Python processes of its own.
     """
-    @F.arrow_udf(returnType="array<bigint>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(returnType=f"struct<{','.join(f'{kind}:array<bigint>' for kind in kinds)}>")
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            counts = np.zeros(len(batch), np.int64)
-            known = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))
-            texts = batch.drop_null().to_pylist()
-            found = [np.zeros(0, np.uint64)]
-            for block in blocks([len(t) for t in texts]):
-                values, counts[known[block]] = keys(texts[block])
-                found.append(values)
-            ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+            for texts in pieces(*batch):
+                yield pa.StructArray.from_arrays([key_lists(x, keys) for x, keys in zip(texts, kinds.values())], list(kinds))
 
     return run.asNondeterministic()
 
 
-def signature(line: Column, width: int = 5) -> Column:
-    """The line's sketch and then its bands, all even, both from the smallest values of some hashes over its shingles.
+def signature(width: int = 5) -> Keys:
+    """A line's sketch and then its bands, all even, both from the smallest values of some hashes over its shingles.
 
     A band is a key of a few of these values. The sketch has one bit of each.
     """
@@ -124,11 +134,11 @@ def signature(line: Column, width: int = 5) -> Column:
             out[:, 1 + band] = key & ~np.uint64(1)
         return out.ravel(), np.full(len(texts), 1 + BANDS)
 
-    return key_function(keys)(line)
+    return keys
 
 
 def bands(line: Column, width: int = 5) -> Column:
-    return F.slice(signature(line, width), 2, BANDS)
+    return F.slice(key_function(signature=signature(width))(line)["signature"], 2, BANDS)
 
 
 def may_be_similar(one: Column, other: Column) -> Column:
@@ -141,7 +151,7 @@ def part_length(shared: np.ndarray | int) -> np.ndarray | int:
     return shared - shared % np.where(shared <= 16, 1, np.where(shared <= 32, 2, 4))
 
 
-def shared_parts(line: Column, similarity: float, width: int, min_chars: int = 40) -> Column:
+def parts_of_short(similarity: float, width: int, min_chars: int = 40) -> Keys:
     """Keys, all odd, of parts of a short line, among them one of whatever a similar line can share with it.
 
     Of two similar lines one has less than ``min_chars`` characters.
@@ -168,7 +178,11 @@ def shared_parts(line: Column, similarity: float, width: int, min_chars: int = 4
         rows = np.concatenate(rows)
         return (np.concatenate(found) | np.uint64(1))[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(texts))
 
-    return key_function(keys)(line)
+    return keys
+
+
+def shared_parts(line: Column, similarity: float, width: int, min_chars: int = 40) -> Column:
+    return key_function(parts=parts_of_short(similarity, width, min_chars))(line)["parts"]
 
 
 def smallest_shingles(line: Column, width: int = 5) -> Column:
@@ -182,7 +196,7 @@ def smallest_shingles(line: Column, width: int = 5) -> Column:
         first = np.arange(len(every)) - (np.cumsum(sizes) - sizes)[of] < SKETCH
         return every[first] & np.uint64((1 << 48) - 1), np.minimum(sizes, SKETCH)
 
-    return key_function(keys)(line)
+    return key_function(smallest=keys)(line)["smallest"]
 
 
 def similarities(one: list[str], other: list[str], width: int) -> np.ndarray:
@@ -297,11 +311,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 5
     lines = numbered.where((length >= min_chars) | F.col("line").rlike(r"\p{L}")).withColumn("line_id", F.xxhash64("line"))
     folder = state_dir(spark, "lines")
     # Lines somewhat longer than short ones have both kinds of bands, as they can be similar to either.
-    signatures = signature(F.when(length >= min_chars, F.col("line")), width)
-    parts = shared_parts(F.when(length * similarity < min_chars, F.col("line")), similarity, width, min_chars)
-    lines.select("line_id", "document", "place", signatures.alias("signature"), parts.alias("parts")).select(
-        "line_id", "document", "place", F.get("signature", F.lit(0)).alias("sketch"),
-        F.concat(F.slice("signature", 2, BANDS), "parts").alias("bands")).write.parquet(folder)
+    keys = key_function(signature=signature(width), parts=parts_of_short(similarity, width, min_chars))(
+        F.when(length >= min_chars, F.col("line")), F.when(length * similarity < min_chars, F.col("line")))
+    lines.select("line_id", "document", "place", keys.alias("keys")).select(
+        "line_id", "document", "place", F.get("keys.signature", F.lit(0)).alias("sketch"),
+        F.concat(F.slice("keys.signature", 2, BANDS), "keys.parts").alias("bands")).write.parquet(folder)
     signed = spark.read.parquet(folder)
     groups = repeated_lines(signed, lines.select("line_id", "line"), similarity, width)
     # Document and place as one number, so that the first occurrence is a plain minimum.
