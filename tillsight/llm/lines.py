@@ -107,7 +107,7 @@ def key_function(**kinds: Keys) -> Callable[..., Column]:
     @F.arrow_udf(returnType=f"struct<{','.join(f'{kind}:array<bigint>' for kind in kinds)}>")
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in pieces(*batch):
+            for texts in pieces(*(batch if len(kinds) > 1 else [batch])):  # Spark passes a single column as it is
                 yield pa.StructArray.from_arrays([key_lists(x, keys) for x, keys in zip(texts, kinds.values())], list(kinds))
 
     return run.asNondeterministic()
